@@ -65,6 +65,7 @@ def _sql_scored(model_filter: str) -> str:
     return f"""
 WITH m AS (SELECT * FROM model_registry WHERE {model_filter}),
 f AS (SELECT e.row_index, e.trans_num, m.version AS model_version,
+       e.category AS raw_category, e.amt AS raw_amt, e.is_fraud AS actual,
        {_sql_features()}
       FROM card_txns_eval e, m)
 SELECT f.*, CAST(CASE WHEN {" OR ".join(f"f.{n} IS NULL" for n in NUMERIC_FEATURES)} THEN NULL
@@ -147,6 +148,13 @@ FROM f, m
 """
 )
 
+# Scored held-out rows returned by the evaluation report.
+BATCH_INFERENCE_REPORT_SQL = (
+    "SELECT row_index, trans_num, raw_category AS category, raw_amt AS amt, actual, predicted, "
+    "CASE WHEN predicted = 1 THEN 'Fraud' ELSE 'Not Fraud' END AS predicted_label, model_version "
+    f"FROM ({_sql_scored(_LATEST)})"
+)
+
 # Partial numeric requests brought to the typed 22-column model schema.
 SCHEMA_CONFORM_SQL = (
     "SELECT request_id, received_at, CAST(amt AS DOUBLE) AS amt, CAST(0 AS BIGINT) AS gender, "
@@ -238,8 +246,12 @@ def scaler_transform(df: DataFrame, bundle: ModelBundle) -> DataFrame:
 
 def request_validate(requests: DataFrame) -> DataFrame:
     """Requests once per request_id, defaults applied, with is_valid and the first broken rule."""
-    once = requests.dropDuplicates(["request_id"])
-    filled = once.select("request_id", "received_at", *request_with_defaults())
+    return check_requests(requests.dropDuplicates(["request_id"]))
+
+
+def check_requests(requests: DataFrame) -> DataFrame:
+    """Defaults applied, then is_valid and the first broken rule, row by row."""
+    filled = requests.select("request_id", "received_at", *request_with_defaults())
     return filled.withColumn("reason", first_broken(request_rules())).withColumn(
         "is_valid", F.col("reason").isNull()
     ).select(

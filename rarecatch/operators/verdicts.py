@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rarecatch.functions.encoding import verdict_label
 from rarecatch.session import read_table
+from rarecatch.sources.partials import read_partials, write_partial
 
 # Current verdict per payment: latest successful answer, ties to the higher model version.
 LATEST_VERDICTS_SQL = """
@@ -94,6 +96,38 @@ def latest_verdicts(served: DataFrame) -> DataFrame:
     )
 
 
+VERDICT_SCHEMA = T.StructType(
+    [
+        T.StructField("trans_num", T.StringType()),
+        T.StructField("model_version", T.LongType()),
+        T.StructField("predicted", T.IntegerType()),
+        T.StructField("scored_at", T.TimestampType()),
+        T.StructField("n_answers", T.LongType()),
+    ]
+)
+
+
+def merge_verdicts(partials: DataFrame) -> DataFrame:
+    """Combine per-batch verdicts: the latest answer wins and answer counts add up."""
+    best = F.max(F.struct("scored_at", "model_version", "predicted")).alias("best")
+    return partials.groupBy("trans_num").agg(best, F.sum("n_answers").alias("n_answers")).select(
+        "trans_num",
+        F.col("best.model_version").alias("model_version"),
+        F.col("best.predicted").alias("predicted"),
+        F.col("best.scored_at").alias("scored_at"),
+        F.col("n_answers").cast("long").alias("n_answers"),
+    )
+
+
+def upsert_verdicts(log_batch: DataFrame, table: str, batch_id: str) -> DataFrame:
+    """Fold one batch of the scoring log into the verdict table; returns the current verdicts.
+
+    Applying the same batch again replaces its own contribution, so it changes nothing.
+    """
+    write_partial(latest_verdicts(log_batch), table, batch_id)
+    return merge_verdicts(read_partials(log_batch.sparkSession, table, VERDICT_SCHEMA))
+
+
 def scored_rows(txns: DataFrame, served: DataFrame, keep_unscored: bool = False) -> DataFrame:
     """Held-out rows (repeats kept) with ``actual``, ``predicted`` and ``model_version``.
 
@@ -172,7 +206,11 @@ def _eval_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
 
 def latest_verdict_per_payment_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_verdicts(read_table(spark, tables_dir, "served_predictions"))
+    """Fold the whole scoring log into a fresh verdict table and return its verdicts."""
+    from rarecatch.session import work_dir
+
+    log = read_table(spark, tables_dir, "served_predictions")
+    return upsert_verdicts(log, work_dir(spark, "verdicts"), "served_predictions")
 
 
 def attach_predictions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
