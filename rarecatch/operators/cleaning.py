@@ -111,6 +111,17 @@ def drop_unused_columns(df: DataFrame, names: tuple[str, ...] = UNUSED_COLUMNS)
     return df.drop(*names)
 
 
+def label_separate(df: DataFrame, label: str = LABEL, key: str = "row_index") -> tuple[DataFrame, DataFrame]:
+    """(features, labels): the table without its label, and (key, label).
+
+    Both keep ``key`` so they stay aligned by value, not by position. A table without
+    the label column is an error.
+    """
+    if label not in df.columns:
+        raise ValueError(f"the table has no {label!r} label column")
+    return df.drop(label), df.select(key, label)
+
+
 def with_reason(df: DataFrame) -> DataFrame:
     """Add ``reason``: the first model input rule the row breaks, or null."""
     return df.withColumn("reason", first_broken(raw_transaction_rules()))

@@ -115,6 +115,22 @@ def category_vocabulary(df: DataFrame, col: str = "category") -> DataFrame:
     )
 
 
+def onehot_discovered(df: DataFrame, vocabulary: list[str], col: str = "category") -> DataFrame:
+    """Replace ``col`` by one 0/1 ``category_<v>`` column per vocabulary value, in order.
+
+    The vocabulary comes from ``category_vocabulary`` on the training rows and is stored
+    with the model, so every later table is encoded with the same columns; a value
+    outside it (or null) gives all zeros.
+    """
+    keep = [F.col(c) for c in df.columns if c != col]
+    return df.select(*keep, *category_flags(tuple(vocabulary), col))
+
+
+def learned_vocabulary(df: DataFrame, col: str = "category") -> list[str]:
+    """The vocabulary values in binary order; the driver receives one row per value."""
+    return [r["category"] for r in category_vocabulary(df, col).orderBy("position").collect()]
+
+
 def valid_rows(df: DataFrame) -> DataFrame:
     """Rows breaking none of the model's input rules."""
     return df.where(first_broken(raw_transaction_rules()).isNull())

@@ -85,3 +85,11 @@ def test_no_ready_version_skips(spark, sf001):
     reg = spark.read.parquet(f"{sf001}/model_registry.parquet").where(F.col("status") != "READY")
     eval_df = spark.read.parquet(f"{sf001}/card_txns_eval.parquet")
     assert scoring.score_latest_model(eval_df, reg) is None
+
+
+def test_label_separate(spark):
+    df = spark.createDataFrame([(1, 2.0, 1)], "row_index long, amt double, is_fraud int")
+    x, y = cleaning.label_separate(df)
+    assert x.columns == ["row_index", "amt"] and y.columns == ["row_index", "is_fraud"]
+    with pytest.raises(ValueError):
+        cleaning.label_separate(df.drop("is_fraud"))
