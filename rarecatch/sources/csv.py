@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rarecatch.schema import RAW_TXN_SCHEMA
-from rarecatch.session import read_table, work_dir
+from rarecatch.session import cut_lineage, read_table, work_dir
 from rarecatch.sources.landing import archive_members, is_archive
 
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "None")
@@ -117,6 +117,9 @@ def parse_transactions(sources: DataFrame, width: int | None = None) -> tuple[Da
     typed_rows = parsed.select(
         "source", "_pos", "_line", *out, F.filter(F.array(*bad), lambda x: x.isNotNull()).alias("_bad")
     )
+    # Parsed once: accepted rows, bad rows and rejections all read the stored result.
+    typed_rows = cut_lineage(typed_rows)
+    rejected = cut_lineage(rejected)
     rows = typed_rows.where(F.size("_bad") == 0).select(*[f.name for f in PARSED_SCHEMA.fields])
     bad_rows = typed_rows.where(F.size("_bad") > 0).select(
         "source", F.col("_pos").alias("line_number"), F.col("_bad").alias("bad_columns"), F.col("_line").alias("line")

@@ -67,29 +67,43 @@ def unsafe_member(name: str) -> str | None:
     return None
 
 
-def _archive_rows(path: str, content: bytes) -> list[tuple]:
+_ARCHIVE_ERRORS = (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, NotImplementedError)
+
+
+def _archive_rows(path: str, content: bytes) -> Iterator[tuple]:
+    """Rows for one archive, one member at a time.
+
+    The archive is checked completely first (every member's CRC), so a truncated or
+    corrupt archive gives a single rejection row and no members; members are then
+    decompressed and emitted one by one, so memory holds one member at a time.
+    """
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            rows = []
-            for info in zf.infolist():
-                if info.is_dir():
-                    continue
-                why = unsafe_member(info.filename)
-                if why:
-                    rows.append((path, info.filename, None, None, why))
-                    continue
-                data = zf.read(info)
-                rows.append((path, info.filename, len(data), data, None))
-            return rows
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, NotImplementedError) as err:
-        return [(path, None, None, None, f"unreadable archive: {type(err).__name__}: {err}")]
+        zf = zipfile.ZipFile(io.BytesIO(content))
+        broken = zf.testzip()
+    except _ARCHIVE_ERRORS as err:
+        yield (path, None, None, None, f"unreadable archive: {type(err).__name__}: {err}")
+        return
+    if broken is not None:
+        yield (path, None, None, None, f"unreadable archive: bad member {broken}")
+        return
+    with zf:
+        for info in zf.infolist():
+            if info.is_dir():
+                continue
+            why = unsafe_member(info.filename)
+            if why:
+                yield (path, info.filename, None, None, why)
+                continue
+            data = zf.read(info)
+            yield (path, info.filename, len(data), data, None)
 
 
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [f.name for f in MEMBER_SCHEMA.fields]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            yield pd.DataFrame(_archive_rows(path, bytes(content)), columns=columns)
+            for row in _archive_rows(path, bytes(content)):
+                yield pd.DataFrame([row], columns=columns)
 
 
 def expand_archives(files: DataFrame) -> DataFrame:

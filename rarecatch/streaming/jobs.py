@@ -36,7 +36,10 @@ def _start(writer, available_now: bool) -> StreamingQuery:
 
 
 def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, so deduplication state can grow past memory."""
+    """Keep streaming state in RocksDB, so deduplication state can grow past memory.
+
+    Set it before a query's first run; a checkpoint keeps the provider it started with.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
