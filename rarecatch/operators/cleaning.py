@@ -143,7 +143,7 @@ def route_transactions(df: DataFrame, out_path: str) -> tuple[DataFrame, DataFra
     """
     spark = df.sparkSession
     status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
-    with_reason(df).withColumn("status", status).write.mode("overwrite").partitionBy(
+    with_reason(df).withColumn("status", status).write.mode("errorifexists").partitionBy(
         "status"
     ).parquet(out_path)
     stored = spark.read.parquet(out_path)

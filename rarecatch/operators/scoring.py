@@ -360,7 +360,7 @@ def request_validate_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     """Check every request; invalid ones are also written to a quarantine table."""
     checked = request_validate(read_table(spark, tables_dir, "score_requests"))
     out = work_dir(spark, "request_validate")
-    checked.write.mode("overwrite").partitionBy("is_valid").parquet(out)
+    checked.write.mode("errorifexists").partitionBy("is_valid").parquet(out)
     return spark.read.schema(checked.schema).parquet(out).select(*checked.columns)
 
 

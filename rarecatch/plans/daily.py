@@ -44,7 +44,7 @@ def etl_train_daily(files: DataFrame, registry: DataFrame | None, out: str, stor
     spark = files.sparkSession
     land_raw_files(files, f"{out}/raw", f"{out}/landing_quarantine")
     parsed = read_raw_transactions(files, f"{out}/parse_quarantine")
-    with_unique_ids(parsed).write.mode("overwrite").parquet(f"{out}/transactions")
+    with_unique_ids(parsed).write.mode("errorifexists").parquet(f"{out}/transactions")
     txns = spark.read.parquet(f"{out}/transactions")
     prepared = prepare_dataset(txns, f"{out}/prepared")
     return train_and_select(prepared, spark, f"{out}/training", store, registry)

@@ -62,15 +62,15 @@ def batch_inference_report(txns: DataFrame, bundle: ModelBundle, out: str) -> Da
     """Score ``txns`` once, write the scored rows and the five reports under ``out``."""
     spark = txns.sparkSession
     has_category = "category" in txns.columns
-    score_for_report(txns, bundle).write.mode("overwrite").parquet(f"{out}/scored")
+    score_for_report(txns, bundle).write.mode("errorifexists").parquet(f"{out}/scored")
     scored = spark.read.schema(REPORTED_SCHEMA).parquet(f"{out}/scored")
     measured = scored.where(F.col("predicted").isNotNull())
-    classification_metrics(measured).write.mode("overwrite").parquet(f"{out}/metrics")
-    confusion_matrix(measured).write.mode("overwrite").parquet(f"{out}/confusion_matrix")
-    prediction_distribution(measured).write.mode("overwrite").parquet(f"{out}/prediction_distribution")
+    classification_metrics(measured).write.mode("errorifexists").parquet(f"{out}/metrics")
+    confusion_matrix(measured).write.mode("errorifexists").parquet(f"{out}/confusion_matrix")
+    prediction_distribution(measured).write.mode("errorifexists").parquet(f"{out}/prediction_distribution")
     if has_category:
-        box_stats(amount_rows(measured)).write.mode("overwrite").parquet(f"{out}/amount_box_stats")
-        fraud_count_by_category(measured).write.mode("overwrite").parquet(f"{out}/fraud_count_by_category")
+        box_stats(amount_rows(measured)).write.mode("errorifexists").parquet(f"{out}/amount_box_stats")
+        fraud_count_by_category(measured).write.mode("errorifexists").parquet(f"{out}/fraud_count_by_category")
     return scored
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from rarecatch.schema import RAW_TXN_SCHEMA
 from rarecatch.session import cut_lineage, read_table, work_dir
 from rarecatch.sources.landing import archive_members, is_archive
+from rarecatch.sources.versions import current_path, write_version
 
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "None")
 
@@ -131,29 +132,40 @@ def read_raw_transactions(files: DataFrame, quarantine_dir: str | None = None) -
     """Typed transactions of every landed CSV; bad rows and rejected sources are quarantined."""
     rows, bad, rejected = parse_transactions(csv_sources(files))
     if quarantine_dir is not None:
-        bad.write.mode("overwrite").parquet(f"{quarantine_dir}/bad_rows")
-        rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/rejected_sources")
+        bad.write.mode("append").parquet(f"{quarantine_dir}/bad_rows")
+        rejected.write.mode("append").parquet(f"{quarantine_dir}/rejected_sources")
     return rows
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as UTF-8 CSV: header, commas, doubled quotes."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
+def write_csv(df: DataFrame, folder: str) -> str:
+    """Make ``df`` the current content of ``folder`` as UTF-8 CSV: header, doubled quotes.
 
+    The rows go to a new version folder; earlier versions are kept but no longer read.
+    Returns the version's path.
+    """
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written by ``write_csv`` with an explicit schema."""
+    def write(path: str) -> None:
+        (
+            df.write.mode("errorifexists")
+            .option("header", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            .option("dateFormat", "yyyy-MM-dd")
+            .csv(path)
+        )
+
+    return write_version(df.sparkSession, folder, write)
+
+
+def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Read the current CSV version of ``folder`` with an explicit schema."""
+    path = current_path(spark, folder)
+    if path is None:
+        raise FileNotFoundError(f"no CSV written to {folder}")
     return (
         spark.read.schema(schema)
         .option("header", True)

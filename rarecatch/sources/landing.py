@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rarecatch.session import cut_lineage, read_table, work_dir
-
-RAW_BUCKETS = 64
+from rarecatch.sources.versions import all_paths, write_version
 
 MEMBER_SCHEMA = T.StructType(
     [
@@ -148,36 +147,26 @@ def raw_objects(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return objects, rejected
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("object_name"), F.lit(RAW_BUCKETS)).cast("int")
-
-
 def read_raw_zone(spark: SparkSession, raw_dir: str) -> DataFrame:
-    try:
-        schema = T.StructType([*OBJECT_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
-        return spark.read.schema(schema).parquet(raw_dir).drop("bucket")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], OBJECT_SCHEMA)
-        raise
+    """Every object of the raw zone, in its most recently landed form."""
+    paths = all_paths(spark, raw_dir)
+    if not paths:
+        return spark.createDataFrame([], OBJECT_SCHEMA)
+    schema = T.StructType([*OBJECT_SCHEMA.fields, T.StructField("version", T.StringType())])
+    stored = spark.read.schema(schema).option("basePath", raw_dir).parquet(*paths)
+    newest = stored.groupBy("object_name").agg(F.max("version").alias("version"))
+    return stored.join(newest, ["object_name", "version"]).select(*OBJECT_SCHEMA.fieldNames())
 
 
 def write_objects(objects: DataFrame, raw_dir: str) -> None:
-    """Upsert ``objects`` into the raw zone by object name.
+    """Add ``objects`` to the raw zone; an object replaces any earlier one of its name.
 
-    The zone is partitioned by a hash bucket of the name, and only the buckets that
-    receive objects are rewritten (dynamic partition overwrite). Writing the same
-    objects again leaves the zone unchanged.
+    Each landing run writes its objects as a new version of the zone and nothing is
+    rewritten or deleted; readers take the newest copy of each name. Landing the same
+    objects again leaves the zone's content unchanged.
     """
     spark = objects.sparkSession
-    new = objects.withColumn("bucket", _bucket())
-    touched = [r[0] for r in new.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    existing = read_raw_zone(spark, raw_dir).withColumn("bucket", _bucket()).where(F.col("bucket").isin(touched))
-    kept = existing.join(new.select("object_name"), "object_name", "left_anti")
-    merged = cut_lineage(kept.unionByName(new))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(raw_dir)
+    write_version(spark, raw_dir, lambda path: objects.write.mode("errorifexists").parquet(path))
 
 
 def land_raw_files(files: DataFrame, raw_dir: str, quarantine_dir: str) -> DataFrame:
@@ -240,7 +229,7 @@ def land_new_files(files: DataFrame, raw_dir: str, quarantine_dir: str, manifest
 def archive_extract_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members of every landed archive; rejections go to a side table."""
     members, rejected = archive_members(read_table(spark, tables_dir, "landed_files"))
-    rejected.write.mode("overwrite").parquet(work_dir(spark, "archive_rejections"))
+    rejected.write.mode("errorifexists").parquet(work_dir(spark, "archive_rejections"))
     return members
 
 

@@ -1,36 +1,33 @@
 """Tables kept as per-batch partial aggregates, merged when read.
 
-Each batch of input (a log file, a stream micro-batch) writes its partial result into
-its own ``batch=<id>`` folder with dynamic partition overwrite. Writing the same batch
-again replaces its folder, so re-applying a batch changes nothing, and a job stopped
-midway can simply be rerun. Readers merge the partials per key with an aggregate
-that combines map-side.
+Each batch of input (a log file, a stream micro-batch) writes its partial result as a
+new version tagged with the batch id. Readers take the newest complete version of
+every batch, so writing the same batch again supersedes it: re-applying a batch
+changes nothing, and a job stopped midway can simply be rerun. Nothing is deleted.
+Readers merge the partials per key with an aggregate that combines map-side.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rarecatch.sources.versions import latest_per_tag, write_version
+
 
 def write_partial(partial: DataFrame, path: str, batch_id: str | int) -> None:
-    """Store ``partial`` as the contribution of ``batch_id`` (replacing an earlier one)."""
-    (
-        partial.withColumn("batch", F.lit(str(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(path)
+    """Store ``partial`` as the contribution of ``batch_id`` (superseding an earlier one)."""
+    write_version(
+        partial.sparkSession,
+        path,
+        lambda p: partial.write.mode("errorifexists").parquet(p),
+        tag=str(batch_id),
     )
 
 
 def read_partials(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All stored partials (without the batch column); empty before the first batch."""
-    full = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
-    try:
-        return spark.read.schema(full).parquet(path).drop("batch")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    """The newest partial of every batch; empty before the first batch."""
+    paths = latest_per_tag(spark, path)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -3,7 +3,7 @@
 A bundle is everything needed to score: the family, the fitted parameters (linear
 coefficients, or a saved MLlib forest), the scaler statistics, the category
 vocabulary and the model's input schema. Bundles live under
-``<store>/<model_name>/version=<N>/``. Publishing writes the bundle first and appends
+``<store>/<model_name>/version=<N>/<attempt>/``. Publishing writes the bundle first and appends
 its row to the ``<store>/_published`` log last, so a reader that resolves versions
 through the log never sees a half-written bundle.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rarecatch.schema import CATEGORIES, FEATURE_NAMES, MODEL_INPUT_SCHEMA, NUMERIC_FEATURES
+from rarecatch.sources.versions import new_stamp
 
 READY = "READY"
 
@@ -154,11 +155,11 @@ def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str) -> None:
         list(bundle.vocabulary),
         bundle.input_schema,
     )
-    spark.createDataFrame([meta], _META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame([meta], _META_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
         f"{path}/meta"
     )
     if bundle.forest is not None:
-        bundle.forest.write().overwrite().save(f"{path}/forest")
+        bundle.forest.write().save(f"{path}/forest")
 
 
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
@@ -209,7 +210,9 @@ def publish_bundle(
     """
     version = next_version(spark, registry, store, bundle.model_name)
     bundle.version = version
-    path = f"{store}/{bundle.model_name}/version={version}"
+    # A fresh folder per attempt: an attempt that stopped before its log row is left
+    # alone and never read.
+    path = f"{store}/{bundle.model_name}/version={version}/{new_stamp()}"
     save_bundle(spark, bundle, path)
     row = (
         bundle.model_name,

@@ -19,6 +19,7 @@ from rarecatch.operators.verdicts import first_rows
 from rarecatch.schema import RAW_TXN_SCHEMA, REQUEST_SCHEMA, SERVED_SCHEMA
 from rarecatch.sources.partials import read_partials, write_partial
 from rarecatch.sources.registry import ModelBundle
+from rarecatch.sources.versions import current_path, write_version
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -128,14 +129,20 @@ def served_metrics_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*[f.name for f in COUNTS_SCHEMA.fields]).write.mode("overwrite").parquet(table)
+        # The full counts after this micro-batch become the table's newest version.
+        rows = batch.select(*[f.name for f in COUNTS_SCHEMA.fields])
+        write_version(batch.sparkSession, table, lambda p: rows.write.mode("errorifexists").parquet(p), str(batch_id))
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _start(writer, available_now)
 
 
 def read_served_metrics(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(COUNTS_SCHEMA).parquet(table)
+    """The counts after the newest completed micro-batch."""
+    path = current_path(spark, table)
+    if path is None:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return spark.read.schema(COUNTS_SCHEMA).parquet(path)
 
 
 FLAGGED_SCHEMA = T.StructType(
