@@ -102,3 +102,11 @@ def test_verdict_prefers_latest_then_higher_version(spark):
     ).withColumn("scored_at", F.to_timestamp("scored_at"))
     got = {r.trans_num: (r.model_version, r.predicted, r.n_answers) for r in verdicts.latest_verdicts(served).collect()}
     assert got == {"a": (10, 1, 2), "b": (9, 1, 2)}
+
+
+def test_label_profiles_match_sql(spark, sf001, odd_dir):
+    from rarecatch.operators import profiling
+
+    for tables in (sf001, odd_dir):
+        assert_same(profiling.category_fraud_rates_from_tables(spark, tables), tables, profiling.CATEGORY_FRAUD_RATES_SQL)
+        assert_same(profiling.fraud_rate_by_hour_from_tables(spark, tables), tables, profiling.FRAUD_RATE_BY_HOUR_SQL)
