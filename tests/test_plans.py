@@ -51,3 +51,12 @@ def test_reapplying_the_log_changes_nothing(spark, sf001, scratch):
     verdicts.upsert_verdicts(second, scratch, "b")
     once = sorted(verdicts.upsert_verdicts(second, scratch, "b").collect())
     assert once == sorted(verdicts.latest_verdicts(log).collect())
+
+
+def test_command_line_lists_and_runs(spark, sf001, scratch, capsys):
+    from rarecatch.__main__ import JOBS, main
+
+    assert main(["list"]) == 0 and "batch_predict" in capsys.readouterr().out
+    assert main(["run", "gender_encode", sf001, f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() == JOBS["gender_encode"](spark, sf001).count()
+    assert main(["run", "no_such_job", sf001, f"{scratch}/x"]) == 2
