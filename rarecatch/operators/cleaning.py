@@ -78,6 +78,11 @@ def dedup_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
 def shape_profile(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Rows, columns and frauds before and after exact-repeat removal, in one pass."""
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return profile_copies(copies, len(df.columns), label)
+
+
+def profile_copies(copies: DataFrame, n_columns: int, label: str = LABEL) -> DataFrame:
+    """The two-stage shape profile from distinct rows carrying their ``_copies`` count."""
     fraud = F.col(label) == 1
     totals = copies.agg(
         F.sum("_copies").cast("long").alias("raw_rows"),
@@ -85,20 +90,20 @@ def shape_profile(df: DataFrame, label: str = LABEL) -> DataFrame:
         F.count(F.lit(1)).alias("dedup_rows"),
         F.count_if(fraud).alias("dedup_fraud"),
     )
-    n_columns = F.lit(len(df.columns)).cast("int")
+    width = F.lit(n_columns).cast("int")
     return totals.select(
         F.explode(
             F.array(
                 F.struct(
                     F.lit("raw").alias("stage"),
                     F.coalesce("raw_rows", F.lit(0)).alias("n_rows"),
-                    n_columns.alias("n_columns"),
+                    width.alias("n_columns"),
                     F.coalesce("raw_fraud", F.lit(0)).alias("n_fraud"),
                 ),
                 F.struct(
                     F.lit("deduplicated").alias("stage"),
                     F.col("dedup_rows").alias("n_rows"),
-                    n_columns.alias("n_columns"),
+                    width.alias("n_columns"),
                     F.col("dedup_fraud").alias("n_fraud"),
                 ),
             )
