@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from rarecatch.schema import REQUEST_SCHEMA, SERVED_SCHEMA
 from rarecatch.sources.registry import registry_bundle
