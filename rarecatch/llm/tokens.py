@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,40 +32,31 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-class TextEncoder:
-    """Encodes batches of texts exactly as ``Tokenizer.encode`` does, without special tokens.
+def cut_texts(texts: pa.Array, marked: pa.Array, unsafe: pa.Array, cut: Callable[[str], list[str]]) -> pa.Array:
+    """Split ``marked`` at its NUL characters, except where ``unsafe``: there ``cut`` splits the text."""
+    pieces = pc.split_pattern(pc.if_else(unsafe, "", marked), "\x00")
+    if not pc.any(unsafe).as_py():
+        return pieces
+    special = pc.if_else(unsafe, texts, None).to_pylist()
+    return pa.array([p if t is None else cut(t) for t, p in zip(special, pieces.to_pylist())], pieces.type)
 
-    Both supported kinds of tokenizer never join text across a space: byte-level ones put a
-    single space in front of the next word, and word-level ones drop white space. So a text is
-    cut before its spaces, each distinct piece is encoded once, and the ids are put together.
-    Texts in which such a cut could matter are encoded whole.
-    """
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
-        from tokenizers import Tokenizer
+class BatchEncoder:
+    """Encodes batches of texts piece by piece, each distinct piece once.
 
-        with open(path, encoding="utf-8") as f:
-            self.byte_level = json.load(f)["model"].get("end_of_word_suffix") in (None, "")
-        self.tokenizer = Tokenizer.from_file(path)
+    A kind of tokenizer says how a text may be cut without changing its ids (``_pieces``), and
+    encodes new pieces (``_encode``) to little-endian unsigned 32-bit integers.
+    """
+
+    def __init__(self) -> None:
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), AT_ONCE):
-            for e in self.tokenizer.encode_batch_fast(texts[start : start + AT_ONCE], add_special_tokens=False):
-                yield array("I", e.ids).tobytes()
-
     def _pieces(self, texts: pa.Array) -> pa.Array:
-        if not self.byte_level:
-            return pc.ascii_split_whitespace(texts)
-        marked = pc.replace_substring(texts, " ", "\x00 ")
-        unsafe = pc.match_substring_regex(texts, UNSAFE)
-        whole = pc.if_else(unsafe, texts, None)
-        pieces = pc.split_pattern(pc.if_else(unsafe, "", marked), "\x00")
-        if not pc.any(unsafe).as_py():
-            return pieces
-        return pa.array([[w] if w is not None else p for w, p in zip(whole.to_pylist(), pieces.to_pylist())], pieces.type)
+        raise NotImplementedError
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        raise NotImplementedError
 
     def _ids(self, words: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
@@ -107,6 +98,37 @@ class TextEncoder:
             first = last
 
 
+class TextEncoder(BatchEncoder):
+    """Encodes batches of texts exactly as ``Tokenizer.encode`` does, without special tokens.
+
+    Both supported kinds of tokenizer never join text across a space: byte-level ones put a
+    single space in front of the next word, and word-level ones drop white space. So a text is
+    cut before its spaces, each distinct piece is encoded once, and the ids are put together.
+    Texts in which such a cut could matter are encoded whole.
+    """
+
+    def __init__(self, path: str) -> None:
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
+        from tokenizers import Tokenizer
+
+        with open(path, encoding="utf-8") as f:
+            self.byte_level = json.load(f)["model"].get("end_of_word_suffix") in (None, "")
+        self.tokenizer = Tokenizer.from_file(path)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(texts), AT_ONCE):
+            for e in self.tokenizer.encode_batch_fast(texts[start : start + AT_ONCE], add_special_tokens=False):
+                yield array("I", e.ids).tobytes()
+
+    def _pieces(self, texts: pa.Array) -> pa.Array:
+        if not self.byte_level:
+            return pc.ascii_split_whitespace(texts)
+        marked = pc.replace_substring(texts, " ", "\x00 ")
+        unsafe = pc.match_substring_regex(texts, UNSAFE)
+        return cut_texts(texts, marked, unsafe, lambda text: [text])
+
+
 @lru_cache(maxsize=4)
 def encoder(path: str) -> TextEncoder:
     """One encoder per file and worker process."""
