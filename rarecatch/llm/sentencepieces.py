@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from rarecatch.llm.common import without
 from rarecatch.llm.tokens import BatchEncoder, cut_texts, tokenizer_path
@@ -22,10 +22,34 @@ from rarecatch.session import read_table
 TOKENIZER = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Bytes of text under one suffix array.
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 18
+#: Bounds of a word, up to which its pairs are searched one by one.
+SHORT = 40
+ID_BITS, NO_PIECE = 24, 1 << 62
+ID_MASK = (1 << ID_BITS) - 1
+TWO_SPACES = 2 * SPACE.encode()
 _RUNS = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
+def _merged_by_queue(cuts: list[int], found: dict[int, int]) -> list[int]:
+    """The bounds left after all merges, for words of any length and pieces of equal scores."""
+    size = cuts[-1]
+    after, before = dict(zip(cuts, cuts[1:])), dict(zip(cuts[1:], cuts))
+    queue = [(found[k] >> ID_BITS, a, c) for a, c in zip(cuts, cuts[2:]) if (k := a << 32 | c) in found]
+    heapify(queue)
+    while queue:
+        _, a, end = heappop(queue)
+        middle = after.get(a, size)
+        if middle >= end or after[middle] != end:
+            continue  # one of the two has merged otherwise
+        after[a], before[end] = end, a
+        del after[middle]
+        for left, right in ((a, after.get(end)), (before.get(a), end)):
+            if left is not None and right is not None and (k := left << 32 | right) in found:
+                heappush(queue, (found[k] >> ID_BITS, left, right))
+    return [*after, size]
+
+
 class PieceEncoder(BatchEncoder):
     """Encodes with a SentencePiece model of the BPE kind that has byte fallback.
 
@@ -43,9 +67,7 @@ class PieceEncoder(BatchEncoder):
         names = [model.id_to_piece(i) for i in ids]
         self.first_byte = next(i for i in ids if model.is_byte(i))
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        #: The lower the score's place, the earlier a piece is merged; equal scores share a place.
         scores = np.array([model.get_score(i) for i in ids])
-        self.place = np.unique(-scores, return_inverse=True)[1].tolist()
         self.texts = [b""] * len(names)
         for i in plain:
             self.texts[i] = names[i].replace(SPACE, " ").encode()
@@ -53,7 +75,9 @@ class PieceEncoder(BatchEncoder):
             self.texts[self.first_byte + i] = bytes([i])
         pieces = [names[i].encode() for i in plain]
         self.width = max(map(len, pieces))
-        self.piece_ids, self.lengths = np.array(plain), np.array([len(p) for p in pieces])
+        self.lengths = np.array([len(p) for p in pieces])
+        #: The score's place above the id: of two pieces, the smaller merges first; equal scores share a place.
+        self.codes = np.unique(-scores, return_inverse=True)[1][plain] << ID_BITS | np.array(plain)
         self.low = np.array(pieces, f"S{self.width}")
         self.high = np.array([p.ljust(self.width, b"\xff") for p in pieces], f"S{self.width}")
 
@@ -65,7 +89,7 @@ class PieceEncoder(BatchEncoder):
         return cut_texts(begun, marked, unsafe, _RUNS.findall)
 
     def edges(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every occurrence of a piece in ``data``, by position: start, end and piece id.
+        """Every occurrence of a piece in ``data``, by position: start, end and piece code.
 
         Suffixes are sorted by as many bytes as the longest piece has. Those that begin with a
         piece then lie side by side, between the piece and the piece followed by the largest bytes.
@@ -82,43 +106,31 @@ class PieceEncoder(BatchEncoder):
         start = at[order[np.arange(ends[-1]) + np.repeat(first - (ends - many), many)]]
         by_place = np.argsort(start, kind="stable")
         start, piece = start[by_place], np.repeat(np.arange(len(many)), many)[by_place]
-        return start, start + self.lengths[piece], self.piece_ids[piece]
+        return start, start + self.lengths[piece], self.codes[piece]
 
     def relax(self, word: bytes, found: dict[int, int]) -> list[int]:
         """Ids of one word: of all neighbours that form a piece, the best-scored leftmost pair merges first.
 
-        ``found`` maps ``start << 32 | end`` to the piece that spans these bytes.
+        ``found`` maps ``start << 32 | end`` to the code of the piece that spans these bytes.
         """
         cuts = [i for i, c in enumerate(word) if c & 0xC0 != 0x80]
-        if not cuts:
-            return []
-        size, place = len(word), self.place
-        after = dict(zip(cuts, [*cuts[1:], size]))
-        before = dict(zip(cuts[1:], cuts))
-        joined = [(a << 32 | c, a) for a, c in zip(cuts, [*cuts[2:], size])] if len(cuts) > 1 else []
-        queue = [(place[found[key]], a, key) for key, a in joined if key in found and after[a] != key & 0xFFFFFFFF]
-        heapify(queue)
-        while queue:
-            _, a, key = heappop(queue)
-            end, middle = key & 0xFFFFFFFF, after.get(a, size)
-            if middle >= end or after[middle] != end:
-                continue  # one of the two has merged otherwise
-            after[a] = end
-            del after[middle]
-            if end < size:
-                before[end] = a
-                key = a << 32 | after[end]
-                if key in found:
-                    heappush(queue, (place[found[key]], a, key))
-            if a:
-                left = before[a]
-                key = left << 32 | end
-                if key in found:
-                    heappush(queue, (place[found[key]], left, key))
+        cuts.append(len(word))
+        if len(cuts) > SHORT or word.startswith(TWO_SPACES):
+            cuts = _merged_by_queue(cuts, found)
+        else:
+            span = found.get
+            pairs = [span(a << 32 | c, NO_PIECE) for a, c in zip(cuts, cuts[2:])]
+            while pairs and (best := min(pairs)) != NO_PIECE:
+                i = pairs.index(best)
+                del cuts[i + 1], pairs[i]
+                if i < len(pairs):
+                    pairs[i] = span(cuts[i] << 32 | cuts[i + 2], NO_PIECE)
+                if i:
+                    pairs[i - 1] = span(cuts[i - 1] << 32 | cuts[i + 1], NO_PIECE)
         ids = []
-        for a, end in after.items():
-            piece = found.get(a << 32 | end)
-            ids += [piece] if piece is not None else [self.first_byte + c for c in word[a:end]]
+        for a, end in zip(cuts, cuts[1:]):
+            code = found.get(a << 32 | end)
+            ids += [code & ID_MASK] if code is not None else [self.first_byte + c for c in word[a:end]]
         return ids
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -151,22 +163,30 @@ def piece_encoder(path: str) -> PieceEncoder:
 
 
 def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids``, the SentencePiece ids of each whole text.
+    """``docs`` with ``ids``, the SentencePiece ids of each whole text, and ``round_trip``.
 
-    Null and empty texts have no ids; repeated rows are encoded each; an empty table gives an empty
-    result; an existing column ``ids`` is replaced.
+    ``round_trip`` tells whether decoding the ids gives the text again, which fails only where the
+    text holds the model's own mark for a space. Null and empty texts have no ids; repeated rows are
+    encoded each; an empty table gives an empty result; existing columns with the result's names
+    are replaced.
     """
-    rows = without(docs, "ids").select("*", F.col(text).cast("string").alias("_text"))
+    rows = without(docs, "ids", "round_trip").select("*", F.col(text).cast("string").alias("_text"))
     names = rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = piece_encoder(model)
         for batch in batches:
-            for first, ids, bounds in piece_encoder(model).encode(batch.column(len(names) - 1)):
+            texts = batch.column(len(names) - 1)
+            for first, ids, bounds in encoder.encode(texts):
                 found = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
-                some = batch.slice(first, len(found)).columns[:-1]
-                yield pa.RecordBatch.from_arrays([*some, found], [*names[:-1], "ids"])
+                some = batch.slice(first, len(found)).columns
+                back = [
+                    encoder.decode(ids[a:b]) == (t.as_py() or "") for a, b, t in zip(bounds, bounds[1:], some[-1])
+                ]
+                yield pa.RecordBatch.from_arrays([*some[:-1], found, pa.array(back)], [*names[:-1], "ids", "round_trip"])
 
-    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], StructField("ids", ArrayType(IntegerType()))]))
+    added = [StructField("ids", ArrayType(IntegerType())), StructField("round_trip", BooleanType())]
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], *added]))
 
 
 def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame:
@@ -186,14 +206,6 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame
 
 def pieces_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's ids, and whether decoding them gives its text again."""
-    model = tokenizer_path(TOKENIZER)
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("sum")
-    )
-    back = decode_pieces(encode_pieces(docs, model).drop("text"), model)
-    return back.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (F.crc32(F.col("decoded").cast("binary")) == F.col("sum")).alias("round_trip"),
-    )
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = encode_pieces(docs, tokenizer_path(TOKENIZER))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces that a worker remembers between batches: those of late, and as many from before.
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 #: Pieces handed to the tokenizer in one call.
 AT_ONCE = 500
 #: Ids put together at once, unless a single text has more.
