@@ -44,3 +44,21 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             )
         seen = state
         now = stored(_small_star(_large_star(now).distinct()).distinct(), "links")
+
+
+def tree_roots(parents: DataFrame, node: str, parent: str) -> DataFrame:
+    """``(node, root)`` for every row of ``parents``, which gives each node at most one, smaller parent.
+
+    Every round doubles how far up each node looks, so a tree of depth ``d`` takes about
+    ``log2(d)`` rounds, and nodes that have reached their root leave the search.
+    """
+    now = parents.select(F.col(node).alias("node"), F.col(parent).alias("root"), F.lit(False).alias("done"))
+    while True:
+        now = stored(now, "roots")
+        if now.where("NOT done").isEmpty():
+            return now.select("node", "root")
+        above = now.select(F.col("node").alias("_node"), F.col("root").alias("_root"), F.col("done").alias("_done"))
+        moved = now.where("NOT done").join(above, F.col("root") == F.col("_node"), "left")
+        now = now.where("done").unionByName(
+            moved.select("node", F.coalesce("_root", "root").alias("root"), F.coalesce("_done", F.lit(True)).alias("done"))
+        )

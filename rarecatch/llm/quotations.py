@@ -7,7 +7,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from rarecatch.llm.common import stored
-from rarecatch.llm.components import connected_components
+from rarecatch.llm.components import tree_roots
 
 #: Quote marks at the start of a line; their number is the line's level.
 MARKS = r"^(?:\x20?>)+"
@@ -66,16 +66,14 @@ def link_quotations(messages: DataFrame, key: str = "message_id", text: str = "t
     replies = stored(
         quoted.groupBy("id").agg(F.max_by("source", F.struct(-F.col("level"), "size", "source")).alias("reply_to")), "replies"
     )
-    groups = connected_components(replies, "id", "reply_to")
-    named = groups.join(replies, groups["node"] == replies["id"], "left").select(
-        F.col("node").alias("_node"), "component", "reply_to"
-    )
+    roots = tree_roots(replies, "id", "reply_to").withColumnRenamed("node", "id")
+    named = replies.join(roots, "id").withColumnRenamed("id", "_node")
     return (
         messages.select(*columns)
         .join(named, F.col(key).cast("long") == F.col("_node"), "left")
         .select(
             *columns,
-            F.coalesce("component", F.col(key).cast("long")).alias("conversation_id"),
+            F.coalesce("root", F.col(key).cast("long")).alias("conversation_id"),
             "reply_to",
             own_text(F.col(text)).alias("own_text"),
         )
