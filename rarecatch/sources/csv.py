@@ -86,22 +86,22 @@ def parse_transactions(sources: DataFrame, width: int | None = None) -> tuple[Da
     headed = split.select(
         "source", F.explode(F.array(F.from_csv("_header", schema, CSV_OPTIONS))).alias("_h"), "_lines"
     )
-    lines = headed.select("source", "_h", F.posexplode("_lines").alias("_pos", "_line"))
     header = F.transform(F.array(*[F.col(f"_h._c{i}") for i in range(width)]), lambda x: F.coalesce(x, F.lit("")))
-    lines = lines.select(
-        "source", "_pos", header.alias("_names"), F.regexp_replace("_line", "\r$", "").alias("_line")
-    ).where((F.col("_pos") > 0) & (F.col("_line") != ""))
-
+    named = headed.select("source", header.alias("_names"), "_lines")
     wanted = [f.name for f in RAW_TXN_SCHEMA.fields if f.name != "row_index"]
     missing = F.filter(F.array(*[F.lit(n) for n in wanted]), lambda n: ~F.array_contains("_names", n))
     missing = F.when(F.col("_names")[0] == "", missing).otherwise(
         F.concat(F.array(F.lit("row_index")), missing)
     )
-    lines = lines.withColumn("_missing", missing)
-    rejected = (
-        lines.where(F.size("_missing") > 0).groupBy("source").agg(F.first("_missing").alias("missing"))
+    named = named.withColumn("_missing", missing)
+    # Judged by the header alone, so that a source without data lines is reported too.
+    rejected = named.where(F.size("_missing") > 0).select("source", F.col("_missing").alias("missing"))
+    accepted = (
+        named.where(F.size("_missing") == 0)
+        .select("source", "_names", F.posexplode("_lines").alias("_pos", "_line"))
+        .withColumn("_line", F.regexp_replace("_line", "\r$", ""))
+        .where((F.col("_pos") > 0) & (F.col("_line") != ""))
     )
-    accepted = lines.where(F.size("_missing") == 0)
 
     cells = F.explode(F.array(F.from_csv("_line", schema, CSV_OPTIONS)))
     parsed = accepted.select("source", "_pos", "_names", "_line", cells.alias("_v"))
@@ -115,6 +115,10 @@ def parse_transactions(sources: DataFrame, width: int | None = None) -> tuple[Da
         typed = _typed(cell, f.dataType)
         out.append(typed.alias(f.name))
         bad.append(F.when(cell.isNotNull() & typed.isNull(), F.lit(f.name)))
+    # A cell beyond the header's last name means that the line's cells may be shifted.
+    last = F.size(F.split(F.regexp_replace(F.array_join("_names", ","), ",+$", ""), ","))
+    beyond = F.exists(F.slice("_vals", last + 1, width), lambda x: F.coalesce(x, F.lit("")) != "")
+    bad.append(F.when(beyond, F.lit("extra cells")))
     typed_rows = parsed.select(
         "source", "_pos", "_line", *out, F.filter(F.array(*bad), lambda x: x.isNotNull()).alias("_bad")
     )

@@ -165,3 +165,44 @@ def test_export_round_trip(spark, sf001, odd_dir):
         a, b = src.select(*norm), back.select(*norm)
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _damaged_archives():
+    """Archives broken on purpose: flipped bytes, a cut end, and an encryption flag."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("a.csv", "some,text\n" * 500)
+        size = z.getinfo("a.csv").compress_size
+    good = buffer.getvalue()
+    start = 30 + len("a.csv")
+    flipped = [good[:i] + bytes([good[i] ^ 0xFF]) + good[i + 1 :] for i in range(start, start + size)]
+    locked = bytearray(good)
+    for mark, offset in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        locked[locked.index(mark) + offset] |= 1
+    return [*flipped, good[:-30], bytes(locked), b""]
+
+
+def test_no_damaged_archive_stops_the_job(spark):
+    broken = _damaged_archives()
+    files = spark.createDataFrame([(f"{i}.zip", bytearray(b)) for i, b in enumerate(broken)], "path string, content binary")
+    members, rejected = landing.archive_members(files)
+    # The last flipped byte may hold unused bits only; such an archive still reads whole.
+    whole = {r.archive for r in members.collect() if bytes(r.content) == b"some,text\n" * 500}
+    assert members.count() == len(whole) <= 1
+    assert {r.source_path for r in rejected.collect()} | whole == {f"{i}.zip" for i in range(len(broken))}
+
+
+def test_bad_header_without_rows_and_lines_with_extra_cells(spark):
+    names = ["" if f.name == "row_index" else f.name for f in RAW_TXN_SCHEMA.fields]
+    header = ",".join(sorted(names, key=bool))
+    cells = ",".join("" for _ in names)
+    rows = [
+        ("no_rows.csv", ",amt,is_fraud\n"),
+        ("good.csv", f"{header}\n{cells}\n{cells},shifted\n{cells},,\n"),
+        ("wide.csv", f"{header},note\n{cells},fine\n"),
+    ]
+    files = spark.createDataFrame([(n, bytearray(t.encode())) for n, t in rows], "source string, content binary")
+    parsed, bad, rejected = csv.parse_transactions(files)
+    assert [r.source for r in rejected.collect()] == ["no_rows.csv"]
+    assert [(r.source, r.line_number, r.bad_columns) for r in bad.collect()] == [("good.csv", 2, ["extra cells"])]
+    assert sorted(r.source for r in parsed.collect()) == ["good.csv", "good.csv", "wide.csv"]
