@@ -247,7 +247,3 @@ def new_run_id() -> str:
 def params_json(params: dict) -> str:
     """Settings as JSON text with sorted keys."""
     return json.dumps(params, sort_keys=True)
-
-
-def default_feature_names() -> list[str]:
-    return list(FEATURE_NAMES)
