@@ -18,14 +18,16 @@ from rarecatch.operators import (
     cleaning,
     evaluation,
     features,
+    monitoring,
     oversample,
     profiling,
     sampling,
     scoring,
+    stored_forests,
     training,
     verdicts,
 )
-from rarecatch.plans import daily, preparation, reporting, selection
+from rarecatch.plans import daily, deployment, preparation, reporting, selection
 from rarecatch.sources import csv, landing
 
 JOBS = {
@@ -81,6 +83,14 @@ JOBS = {
     "export_csv": csv.export_csv_from_tables,
     "category_fraud_rates": profiling.category_fraud_rates_from_tables,
     "fraud_rate_by_hour": profiling.fraud_rate_by_hour_from_tables,
+    "model_drift_by_version": monitoring.model_drift_by_version_from_tables,
+    "request_drift_by_month": monitoring.request_drift_by_month_from_tables,
+    "serving_parity_audit": monitoring.serving_parity_audit_from_tables,
+    "score_backlog": monitoring.score_backlog_from_tables,
+    "forest_bundle_scoring": stored_forests.forest_bundle_scoring_from_tables,
+    "backtest_model_versions": stored_forests.backtest_model_versions_from_tables,
+    "score_with_champion": deployment.score_with_champion_from_tables,
+    "category_flags_learned": deployment.category_flags_learned_from_tables,
 }
 
 

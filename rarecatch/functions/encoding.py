@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,9 +32,13 @@ def category_flag(value: str, col: str = "category") -> Column:
     return F.col(col).eqNullSafe(F.lit(value)).cast("long")
 
 
-def category_flags(values: Iterable[str] = CATEGORIES, col: str = "category") -> list[Column]:
-    """One ``category_<v>`` flag column per vocabulary value."""
-    return [category_flag(v, col).alias(f"category_{v}") for v in values]
+def category_flags(
+    values: Iterable[str] = CATEGORIES, col: str = "category", known: Iterable[str] | None = None
+) -> list[Column]:
+    """One ``category_<v>`` flag column per value; always 0 for values outside ``known``, if given."""
+    absent = set() if known is None else set(values) - set(known)
+    zero = F.lit(0).cast("long")
+    return [(zero if v in absent else category_flag(v, col)).alias(f"category_{v}") for v in values]
 
 
 def standardised(name: str, mean: float | None, scale: float) -> Column:
@@ -45,11 +49,6 @@ def standardised(name: str, mean: float | None, scale: float) -> Column:
     return (x - F.lit(float(mean))) / F.lit(float(scale))
 
 
-def standardised_columns(stats: Mapping[str, tuple[float | None, float]]) -> list[Column]:
-    """Standardised copies of the columns named in ``stats`` (name -> (mean, scale))."""
-    return [standardised(n, m, s).alias(n) for n, (m, s) in stats.items()]
-
-
 def verdict_label(col: str = "predicted") -> Column:
     """``Fraud`` when the verdict is 1, ``Not Fraud`` otherwise (null included)."""
     return F.when(F.col(col) == 1, F.lit(FRAUD_LABEL)).otherwise(F.lit(NOT_FRAUD_LABEL))

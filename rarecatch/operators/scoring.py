@@ -178,7 +178,8 @@ def serving_features(
     cols: list[Column] = [F.col(k) for k in keep]
     cols += [scaled["amt"].alias(f"{prefix}amt"), gender_scoring_code().alias(f"{prefix}gender")]
     cols += [scaled[n].alias(f"{prefix}{n}") for n in NUMERIC_FEATURES if n != "amt"]
-    cols += [c.alias(f"{prefix}category_{v}") for c, v in zip(category_flags(CATEGORIES), CATEGORIES)]
+    flags = category_flags(CATEGORIES, known=bundle.vocabulary)
+    cols += [c.alias(f"{prefix}category_{v}") for c, v in zip(flags, CATEGORIES)]
     return df.select(*cols)
 
 

@@ -17,6 +17,7 @@ TABLES = (
     "score_requests",
     "landed_files",
     "model_registry",
+    "forest_nodes",
 )
 
 
