@@ -24,7 +24,7 @@ from rarecatch.schema import (
     NUMERIC_FEATURES,
     SCALER_REPORT_ORDER,
 )
-from rarecatch.session import read_table
+from rarecatch.session import cut_lineage, read_table
 
 _NUMERIC_SQL = {
     n: f"CASE WHEN CAST({n} AS VARCHAR) ILIKE '%nan' THEN NULL ELSE CAST({n} AS DOUBLE) END"
@@ -153,13 +153,13 @@ def model_features(
 
 def training_features(df: DataFrame) -> DataFrame:
     """Distinct rows as row_index, is_fraud and the 22 inputs, scaled over those rows."""
-    distinct = dedup_rows(df)
+    distinct = cut_lineage(dedup_rows(df))
     return model_features(distinct, fit_scaler(distinct), ["row_index", LABEL])
 
 
 def standardised_valid_features(df: DataFrame) -> DataFrame:
     """Valid distinct rows as row_index, is_fraud and the 22 inputs scaled over them."""
-    kept = valid_rows(dedup_rows(df))
+    kept = cut_lineage(valid_rows(dedup_rows(df)))
     return model_features(kept, fit_scaler(kept), ["row_index", LABEL])
 
 
