@@ -33,6 +33,10 @@ BESIDE_WORDS = frozenset(
     "popup promo promoted promotion recommended related reply replies respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe taboola toolbar widget".split()
 )
+#: Elements that hold the main text as a whole. Their classes tell topics rather than places.
+WHOLE = frozenset("article main".split())
+#: The share of a page's own choice that the host's path has to cover.
+COVERED = 0.9
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*(?:/>|>.*?(?:</\1\s*>|\Z)|\Z)"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
@@ -62,25 +66,27 @@ def _described(tag: str, attributes: str, inside_article: bool) -> tuple[str, bo
     own_title = tag == "header" and inside_article
     beside = tag in BESIDE or (tag == "header" and not own_title) or hidden
     beside |= tag not in ("article", "main", "body") and not own_title and bool(words & BESIDE_WORDS)
-    return ".".join([tag, *classes]).replace("/", ""), beside
+    return ".".join([tag, *(classes if tag not in WHOLE else [])]).replace("/", ""), beside
 
 
 def parse_page(html: str) -> Page:
     """Read a page leniently: unknown end tags are ignored, unfinished elements end with the page.
 
     References are decoded after the markup is gone, and white space inside a block becomes one space.
+    A headline often links to its own page, so its text counts as unlinked.
     """
     page, open_tags, stack = Page(), [""], [0]
     articles = 0
     text: list[str] = []
     linked, in_link, at = 0, False, 0
+    headline = False
 
     def flush() -> None:
         nonlocal linked
         block = "".join(text)
         block = " ".join((unescape(block) if "&" in block else block).split())
         if block:
-            page.blocks.append((stack[-1], block, min(linked, len(block))))
+            page.blocks.append((stack[-1], block, 0 if headline else min(linked, len(block))))
         text.clear()
         linked = 0
 
@@ -110,9 +116,10 @@ def parse_page(html: str) -> Page:
                     closed = open_tags.pop()
                     stack.pop()
                     articles -= closed in ("article", "main")
-            in_link = False
+            in_link = headline = False
         elif tag in BLOCKS:
             flush()
+            headline = tag in ("h1", "h2") and not m[2]
     if "<" not in html[at:]:
         text.append(html[at:])
     flush()
@@ -120,16 +127,28 @@ def parse_page(html: str) -> Page:
 
 
 def best_container(page: Page) -> str | None:
-    """The path of the container with most text of its own; text further down counts half per level."""
-    scores = [0.0] * len(page.steps)
+    """The path of the container that holds the whole main text.
+
+    The search starts at the container with most text of its own, where text further down counts half
+    per level. From there it rises to the outermost article or main element around it or, without
+    one, to the nearest container that holds all text but link lists and what lies beside.
+    """
+    scores, held = [0.0] * len(page.steps), [0] * len(page.steps)
     for node, block, linked in page.blocks:
         if not page.beside[node]:
             scores[node] += len(block) - linked
+            held[node] += linked * 2 < len(block)
     for node in range(len(scores) - 1, 0, -1):
         scores[page.parents[node]] += scores[node] / 2
+        held[page.parents[node]] += held[node]
     node = max(range(len(scores)), key=scores.__getitem__)
     if scores[node] <= 0:
         return None
+    around = [node]
+    while around[-1] > 0:
+        around.append(page.parents[around[-1]])
+    whole = [n for n in around if page.steps[n] in WHOLE]
+    node = whole[-1] if whole else next(n for n in around if held[n] == held[0])
     steps = []
     while node > 0:
         steps.append(page.steps[node])
@@ -148,6 +167,16 @@ def text_at(page: Page, path: str) -> str:
     return "\n\n".join(b for node, b, _ in page.blocks if along[node] == len(wanted) and not page.beside[node])
 
 
+def main_text(page: Page, path: str | None) -> str:
+    """The text at the host's ``path``, or at the page's own best container if the path misses much of that."""
+    found = text_at(page, path) if path is not None else ""
+    own = best_container(page)
+    if own is None or own == path:
+        return found
+    whole = text_at(page, own)
+    return found if len(found) >= COVERED * len(whole) else whole
+
+
 def host(url: Column) -> Column:
     """The lower-case host of a URL without port; empty where there is none."""
     name = F.regexp_extract(F.lower(url), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
@@ -173,7 +202,7 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     """``pages`` with ``text``, each page's main text.
 
     The pages are read twice: to vote on a path per host, and to extract what lies there. A page
-    without its host's path, or with no text there, uses its own best container. Null and empty pages give an empty
+    whose own best container holds clearly more than its host's path uses that container. Null and empty pages give an empty
     text; pages without a URL vote together; repeated rows are extracted each; an empty table gives
     an empty result; an existing column ``text`` is replaced.
     """
@@ -184,11 +213,7 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
         for batch in batches:
             texts = []
             for source, path in zip(batch.column(place), batch.column(len(names))):
-                page = parse_page(source.as_py() or "")
-                found = text_at(page, path.as_py()) if path.is_valid else ""
-                if not found and (own := best_container(page)) is not None:
-                    found = text_at(page, own)
-                texts.append(found)
+                texts.append(main_text(parse_page(source.as_py() or ""), path.as_py()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], [*names, "text"])
 
     chosen = vote_paths(pages, url, html).select(F.col("host").alias("_host"), F.col("path").alias("_path"))

@@ -44,6 +44,26 @@ def test_article_without_what_lies_beside(spark):
     assert html.extract_text(df.limit(0)).count() == 0
 
 
+def test_whole_article_and_pages_of_another_layout(spark):
+    # pages made up for the test
+    long = "A sentence of the story. " * 20
+    story = f"<h1><a href='/1'>Title</a></h1><p>Lead.</p><div class='body'><p>{long}</p></div>"
+    quote = f"<p>Before.</p><blockquote>{long}</blockquote><p>After.</p>"
+    other = f"<div class='story'><p>Teaser.</p></div><div class='text'><p>{long}</p></div>"
+    rows = [
+        (1, "http://a.example/1", f"<body><article class='news'>{story}</article><p>Imprint</p></body>"),
+        (2, "http://b.example/1", f"<body><nav>Home</nav><div class='story'>{story}</div></body>"),
+        (3, "http://b.example/2", f"<body><div class='story'>{story}</div></body>"),
+        (4, "http://b.example/3", f"<body>{other}</body>"),
+        (5, "http://c.example/1", f"<body><article>{quote}</article></body>"),
+    ]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"].split("\n\n") for r in html.extract_text(df).collect()}
+    long = long.strip()
+    assert got[1] == got[2] == got[3] == ["Title", "Lead.", long]
+    assert got[4] == ["Teaser.", long] and got[5] == ["Before.", long, "After."]
+
+
 def test_long_and_broken_pages_end():
     for source in ("<" * 50_000, "<a '" * 20_000, "<div>" * 20_000 + "x", "<!--" * 20_000, '<p class="' * 20_000):
         html.best_container(html.parse_page(source))
