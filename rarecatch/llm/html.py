@@ -33,6 +33,8 @@ BESIDE_WORDS = frozenset(
     "popup promo promoted promotion recommended related reply replies respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe taboola toolbar widget".split()
 )
+#: Those of the words whose containers can hold far more text than a short article.
+LONG_WORDS = frozenset("comment comments consent cookie cookies disqus notice notices replies reply respond".split())
 #: Elements that hold the main text as a whole. Their classes tell topics rather than places.
 WHOLE = frozenset("article main".split())
 #: The share of a page's own choice that the host's path has to cover.
@@ -54,19 +56,57 @@ class Page:
     parents: list[int] = field(default_factory=lambda: [-1])
     steps: list[str] = field(default_factory=lambda: [""])
     beside: list[bool] = field(default_factory=lambda: [False])
+    words: list[frozenset[str]] = field(default_factory=lambda: [frozenset()])
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
 
 
-def _described(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool]:
-    """A container's step in a path (tag and classes, numbers made alike), and whether it lies beside the text."""
+def _described(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool, frozenset[str]]:
+    """A container's step in a path (tag and classes, numbers made alike), whether it surely lies beside the text,
+    and the words by which it may."""
     found = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
     classes = sorted(set(_DIGITS.sub("0", found.get("class", "")).split()))
     words = {w for k in ("class", "id", "role") for w in _WORDS.findall(found.get(k, ""))}
     hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "")
     own_title = tag == "header" and inside_article
     beside = tag in BESIDE or (tag == "header" and not own_title) or hidden
-    beside |= tag not in ("article", "main", "body") and not own_title and bool(words & BESIDE_WORDS)
-    return ".".join([tag, *(classes if tag not in WHOLE else [])]).replace("/", ""), beside
+    named = frozenset() if tag == "body" or own_title else BESIDE_WORDS & words
+    return ".".join([tag, *(classes if tag not in WHOLE else [])]).replace("/", ""), beside, named
+
+
+def _judge_names(page: Page) -> None:
+    """Mark the containers that lie beside the text by their words, and all inside them.
+
+    Words such as "with-sidebar" also name what surrounds the text. So a container is not marked if
+    it holds every article of the page and more text than there is outside, or nearly all of the text.
+    Outside counts what is not marked itself.
+    """
+    n = len(page.steps)
+    whole = [page.steps[i] in WHOLE for i in range(n)]
+    named = [bool(page.words[i]) and not whole[i] for i in range(n)]
+    inside, plain = [0] * n, [0] * n
+    articles = [int(whole[i] and not page.words[i] and not page.beside[i]) for i in range(n)]
+    for node, block, linked in page.blocks:
+        if not page.beside[node]:
+            inside[node] += len(block) - linked
+            plain[node] += len(block) - linked
+    for node in range(n - 1, 0, -1):
+        above = page.parents[node]
+        inside[above] += inside[node]
+        articles[above] += articles[node]
+        plain[above] += 0 if named[node] else plain[node]
+    outside = plain[0]
+    for node in range(1, n):
+        if page.beside[page.parents[node]]:
+            page.beside[node] = True
+        elif named[node] and not page.beside[node]:
+            every = articles[node] == articles[0]
+            most = inside[node] * 2 > inside[0] and inside[node] * (1 - COVERED) > outside
+            if page.words[node] & LONG_WORDS:
+                most = most and every and not outside
+            if most or (every and articles[0] and inside[node] > outside):
+                outside += plain[node]
+            else:
+                page.beside[node] = True
 
 
 def parse_page(html: str) -> Page:
@@ -103,11 +143,12 @@ def parse_page(html: str) -> Page:
         elif tag in CONTAINERS:
             flush()
             if not m[2]:
-                step, beside = _described(tag, m[4], articles > 0)
+                step, beside, words = _described(tag, m[4], articles > 0)
                 articles += tag in ("article", "main")
                 page.parents.append(stack[-1])
                 page.steps.append(step)
                 page.beside.append(beside or page.beside[stack[-1]])
+                page.words.append(words)
                 stack.append(len(page.steps) - 1)
                 open_tags.append(tag)
             elif tag in open_tags:
@@ -123,6 +164,7 @@ def parse_page(html: str) -> Page:
     if "<" not in html[at:]:
         text.append(html[at:])
     flush()
+    _judge_names(page)
     return page
 
 

@@ -64,6 +64,21 @@ def test_whole_article_and_pages_of_another_layout(spark):
     assert got[4] == ["Teaser.", long] and got[5] == ["Before.", long, "After."]
 
 
+def test_wrappers_named_after_a_sidebar():
+    # pages made up for the test
+    text = "<p>" + "A sentence of the story. " * 9 + "</p>"
+    remarks = f"<div id='comments'><article class='comment'>{text * 5}</article></div>"
+    side = "<div class='sidebar'><p>About me.</p></div>"
+    pages = [
+        f"<body><div class='layout with-sidebar'><article>{text}</article>{side}{remarks}</div><p>Imprint</p></body>",
+        f"<body><div class='layout with-sidebar'><article>{text}</article>{side}</div>{remarks}</body>",
+        f"<body><div id='no-sidebar'>{text}</div>{side}</body>",
+        f"<body><div class='post'>{text}</div>{side}{remarks}</body>",
+    ]
+    for source in pages:
+        assert html.main_text(html.parse_page(source), None) == text[3:-4].strip()
+
+
 def test_long_and_broken_pages_end():
     for source in ("<" * 50_000, "<a '" * 20_000, "<div>" * 20_000 + "x", "<!--" * 20_000, '<p class="' * 20_000):
         html.best_container(html.parse_page(source))
