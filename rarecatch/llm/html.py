@@ -161,8 +161,8 @@ def parse_page(html: str) -> Page:
         elif tag in BLOCKS:
             flush()
             headline = tag in ("h1", "h2") and not m[2]
-    if "<" not in html[at:]:
-        text.append(html[at:])
+    text.append(html[at:])
+    linked += (len(html) - at) * in_link
     flush()
     _judge_names(page)
     return page

@@ -79,6 +79,11 @@ def test_wrappers_named_after_a_sidebar():
         assert html.main_text(html.parse_page(source), None) == text[3:-4].strip()
 
 
+def test_text_after_the_last_tag():
+    for source in ("if a < b then c", "<div><p>if a < b then c", "<p>if a &lt; b then c<br"):
+        assert html.main_text(html.parse_page(source), None) == "if a < b then c"
+
+
 def test_long_and_broken_pages_end():
     for source in ("<" * 50_000, "<a '" * 20_000, "<div>" * 20_000 + "x", "<!--" * 20_000, '<p class="' * 20_000):
         html.best_container(html.parse_page(source))
