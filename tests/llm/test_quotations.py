@@ -40,5 +40,23 @@ def test_replies_and_conversations(spark):
     assert order == sorted(order)
 
 
+def test_conversations_that_share_texts(spark):
+    # messages made up for the test: three talks begin alike and give one common answer
+    rows = []
+    for talk in range(3):
+        rows += [
+            (10 * talk, "Hello, how can I help?"),
+            (10 * talk + 1, f"> Hello, how can I help?\n\nQuestion {talk}."),
+        ]
+    rows += [(40 + talk, f"> > Hello, how can I help?\n> Question {talk}.\n\nPlease restart it.") for talk in range(3)]
+    rows += [(50 + talk, f"> > Question {talk}.\n> Please restart it.\n\nThanks, {talk}.") for talk in range(3)]
+    out = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    got = {r["message_id"]: (r["reply_to"], r["conversation_id"]) for r in out}
+    for talk in range(3):
+        start = 10 * talk
+        assert got[start] == (None, start) and got[start + 1] == (start, start)
+        assert got[40 + talk] == (start + 1, start) and got[50 + talk] == (40 + talk, start)
+
+
 def test_empty_table(spark):
     assert link_quotations(spark.createDataFrame([], "message_id long, text string")).count() == 0
