@@ -21,14 +21,18 @@ KNOWN = {
 }
 RANDOM = "random"
 KINDS = [*KNOWN, RANDOM]
-#: A run of 20 or more key characters that holds a digit.
-TOKEN = r"(?<![A-Za-z0-9+/_-])((?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+={0,2})"
+#: A run of 20 or more key characters.
+TOKEN = r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,}+={0,2})"
 #: Each encoding's symbols, in the order of the values they stand for.
 HEX = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+#: Letters from common to rare in European languages, so that words crowd at the beginning.
+LETTERS = "eanistrodulchmpgbfvywkqzxj"
+BOTH_CASES = LETTERS + LETTERS.upper()
 CELLS = 8
-#: Tokens are judged among others of their length: below 32, below 64, and longer.
+#: Tokens are judged among others of their length: below 32, below 64, and longer. Those without a digit, mostly
+#: words, are judged apart, so that they do not set the bar for the others.
 LENGTH_CLASSES = (32, 64)
 #: P-values are kept as whole steps of -10 * log10(p), up to this many.
 STEPS = 300
@@ -69,27 +73,32 @@ def random_p_value(token: Column) -> Column:
     """How well ``token`` fits random bytes in its encoding, as a p-value.
 
     The encoding is the narrowest of hexadecimal, base32 and base64 whose symbols cover the
-    token. Three tests look at the values of the symbols: chi-squared over eight equal parts of
-    the alphabet, the number of runs above and below its middle, and the correlation of each
+    token; for letters alone it is the letters of one or both cases, common ones first. Three tests
+    look at the values of the symbols: chi-squared over eight parts of the alphabet, the number of runs above and below its middle, and the correlation of each
     value with the next. The smallest of the three p-values counts, times three.
     """
     plain = F.translate(F.rtrim(F.translate(token, "=", " ")), "-_", "+/")
     alphabet = (
         F.when(F.lower(plain).rlike("^[0-9a-f]+$"), F.lit(HEX))
+        .when(plain.rlike("^([a-z]+|[A-Z]+)$"), F.lit(LETTERS))
+        .when(plain.rlike("^[A-Za-z]+$"), F.lit(BOTH_CASES))
         .when(plain.rlike("^[A-Z2-7]+$"), F.lit(BASE32))
         .otherwise(F.lit(BASE64))
     )
-    body = F.when(alphabet == HEX, F.lower(plain)).otherwise(plain)
-    size, n = F.length(alphabet), F.length(body).cast("double")
-    values = F.transform(F.sequence(F.lit(1), F.length(body)), lambda i: F.instr(alphabet, F.substring(body, i, F.lit(1))) - 1)
-    facts = F.struct(values.alias("v"), size.alias("size"), n.alias("n"))
+    body = F.when(alphabet.isin(HEX, LETTERS), F.lower(plain)).otherwise(plain)
+    found = F.struct(alphabet.alias("alphabet"), body.alias("body"))
+
+    def measured(t: Column) -> Column:
+        values = F.transform(F.split(t["body"], ""), lambda c: F.instr(t["alphabet"], c) - 1)
+        return F.struct(values.alias("v"), F.length(t["alphabet"]).alias("size"), F.length(t["body"]).cast("double").alias("n"))
 
     def judged(f: Column) -> Column:
         v, k, m = f["v"], f["size"], f["n"]
         total = lambda a: F.aggregate(a, F.lit(0.0), lambda s, x: s + x)
         in_cell = lambda c: F.size(F.filter(v, lambda x: F.floor(x * CELLS / k) == c)).cast("double")
-        squares = total(F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda c: in_cell(c) * in_cell(c)))
-        chi, free = squares * CELLS / m - m, CELLS - 1
+        share = lambda c: (F.ceil((c + 1) * k / CELLS) - F.ceil(c * k / CELLS)) / k
+        squares = total(F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda c: in_cell(c) * in_cell(c) / share(c)))
+        chi, free = squares / m - m, CELLS - 1
         spread = 2 / (9 * free)
         z_chi = (F.pow(F.greatest(chi, F.lit(0.0)) / free, F.lit(1 / 3)) - (1 - spread)) / spread**0.5
         pairs = F.arrays_zip(F.slice(v, 1, F.size(v) - 1).alias("x"), F.slice(v, 2, F.size(v) - 1).alias("y"))
@@ -101,31 +110,33 @@ def random_p_value(token: Column) -> Column:
         least = F.least(_upper_tail(z_chi), 2 * _upper_tail(z_runs), 2 * _upper_tail(z_serial))
         return F.least(3 * least, F.lit(1.0))
 
-    return F.element_at(F.transform(F.array(facts), judged), 1)
+    return F.element_at(F.transform(F.transform(F.array(found), measured), judged), 1)
 
 
-def _length_class(n: Column) -> Column:
-    return sum(((n >= edge).cast("int") for edge in LENGTH_CLASSES), F.lit(0))
+def _token_class(token: Column, n: Column) -> Column:
+    """The token's class of length; tokens without a digit have classes of their own after the others."""
+    apart = F.when(token.rlike("[0-9]"), 0).otherwise(len(LENGTH_CLASSES) + 1)
+    return sum(((n >= edge).cast("int") for edge in LENGTH_CLASSES), apart)
 
 
 def _candidates(text: Column) -> Column:
-    """Tokens to judge: start, end, class of length, and steps of the p-value."""
+    """Tokens to judge: start, end, class, and steps of the p-value."""
     return F.transform(
         _matches(text, TOKEN, 1),
         lambda t: F.struct(
             t["start"].alias("start"),
             t["end"].alias("end"),
-            _length_class(t["end"] - t["start"]).alias("sized"),
+            _token_class(t["part"], t["end"] - t["start"]).alias("sized"),
             F.least(F.floor(-10 * F.log10(random_p_value(t["part"]))), F.lit(STEPS)).cast("int").alias("steps"),
         ),
     )
 
 
 def fit_limits(docs: DataFrame, text: str = "text", rate: float = FALSE_DISCOVERY_RATE) -> list[int]:
-    """Per length class, the steps from which a token is ordinary text rather than random.
+    """Per class of tokens, the steps from which a token is ordinary text rather than random.
 
     The null hypothesis is a random token. Dismissing tokens by the Benjamini-Hochberg rule
-    within each class of length bounds the expected share of real keys among those dismissed,
+    within each class bounds the expected share of real keys among those dismissed,
     and keeps the many short tokens from setting the bar for the few long ones. Only counts per
     class and step are gathered, whatever the size of the corpus. A class in which nothing can
     be dismissed gets ``STEPS + 1``.
@@ -141,7 +152,7 @@ def fit_limits(docs: DataFrame, text: str = "text", rate: float = FALSE_DISCOVER
     )
     passed = ranked.where(F.pow(F.lit(10.0), -F.col("steps") / 10) <= F.col("rank") * rate / F.col("all"))
     found = {r["sized"]: r["least"] for r in passed.groupBy("sized").agg(F.min("steps").alias("least")).collect()}
-    return [found.get(i, STEPS + 1) for i in range(len(LENGTH_CLASSES) + 1)]
+    return [found.get(i, STEPS + 1) for i in range(2 * (len(LENGTH_CLASSES) + 1))]
 
 
 def find_secrets(text: Column, limits: list[int]) -> Column:

@@ -70,6 +70,23 @@ def test_random_tokens_stand_out_from_names(spark):
     assert len(got - real) <= 0.02 * len(names)
 
 
+def test_keys_without_digits_stand_out_from_long_words(spark):
+    # keys made up for the test
+    rng = random.Random(2)
+    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = ["".join(rng.choice(letters) for _ in range(32)) for letters in (lower, upper, lower + upper) for _ in range(60)]
+    words = """internationalization electroencephalogram counterrevolutionaries Rechtsschutzversicherungen
+        Geschwindigkeitsbegrenzung anticonstitutionnellement electroencefalografista user-profile-settings-page
+        getUserAccountSettingsFromStore docs/getting-started/installation ------------------------ INTERNATIONALIZATION
+        """.split()
+    rows = [(i, f"see {t} here") for i, t in enumerate(keys + words * 20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"] for r in secrets.scan_secrets(df).collect() if r["secrets"]}
+    real = set(range(len(keys)))
+    assert len(got & real) >= 0.85 * len(real)
+    assert {rows[i][1] for i in got - real} == set()
+
+
 def test_redaction_leaves_the_rest(spark):
     text = "ä password=abcdef0123456789abcdef0123 b AKIA" + "Z9" * 9 + " ç"
     df = spark.createDataFrame([(1, text, 99), (2, "nothing", 7), (3, None, None)], "doc_id long, text string, n_chars long")
