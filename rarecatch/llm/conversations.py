@@ -158,9 +158,10 @@ def _repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def missing_turns(turn: str) -> Column:
-    """Aggregate: how many turn numbers between the least and the greatest are absent."""
-    return F.coalesce(F.max(turn) - F.min(turn) + 1 - F.count_distinct(turn), F.lit(0)).cast("long")
+def missing_turns(turns: str) -> Column:
+    """How many turn numbers between the least and the greatest are absent."""
+    numbers = F.filter(F.transform(turns, lambda t: t["turn"]), lambda n: n.isNotNull())
+    return F.coalesce(F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(F.array_distinct(numbers)), F.lit(0)).cast("long")
 
 
 def repair_conversations(
@@ -182,9 +183,8 @@ def repair_conversations(
     """
     number, who, what = (F.col(c).cast(t) for c, t in ((turn, "long"), (role, "string"), (text, "string")))
     said = F.struct(number.alias("turn"), who.alias("role"), what.alias("text"))
-    rows = turns.select(F.col(key).alias("key"), number.alias("turn"), said.alias("said"))
-    talks = rows.groupBy("key").agg(missing_turns("turn").alias("gaps"), F.array_sort(F.collect_list("said")).alias("turns"))
+    talks = turns.groupBy(F.col(key).alias("key")).agg(F.array_sort(F.collect_list(said)).alias("turns"))
     kind = talks.schema["key"].dataType.simpleString()
-    told = talks.select(F.struct("key", "gaps").alias("key"), "turns")
+    told = talks.select(F.struct("key", missing_turns("turns").alias("gaps")).alias("key"), "turns")
     found = told.mapInArrow(_repair, f"key struct<key:{kind},gaps:bigint>, {REPAIRED}")
     return found.select(F.col("key.key").alias(key), F.col("key.gaps").alias("gaps"), *[c for c in found.columns if c != "key"])
