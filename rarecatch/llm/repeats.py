@@ -12,14 +12,14 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from rarecatch.llm.common import stored
-from rarecatch.llm.suffixes import merged_blocks, symbols
+from rarecatch.llm.suffixes import repeated_intervals, symbols
 from rarecatch.session import read_table
 
 LENGTH = 100
 #: Bytes of text looked at together when anchors are chosen.
 SLICE = 1 << 20
 #: Bytes of one shard, whose suffixes are sorted, and of one task's shards, which are merged.
-SHARD, MERGED = 1 << 19, 1 << 21
+SHARD, MERGED = 1 << 16, 1 << 19
 #: An anchor with more different pieces is too large for one task; its windows are compared by hash.
 MOST_PIECES = 1 << 14
 MIX = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93]
@@ -90,9 +90,8 @@ def later_windows(pieces: list[np.ndarray], length: int) -> np.ndarray:
     text = symbols(np.concatenate(pieces), lengths)
     ends = np.cumsum(lengths + 1)
     cuts = ends[np.flatnonzero(np.diff(ends // SHARD, append=ends[-1] // SHARD + 1))]
-    suffixes, common = merged_blocks(np.split(text, cuts[:-1]), length)
-    interval = np.cumsum(common < length)
-    least = np.full(interval[-1] + 1, len(text))
+    suffixes, interval = repeated_intervals(np.split(text, cuts[:-1]), length)
+    least = np.full(interval.max(initial=0) + 1, len(text))
     np.minimum.at(least, interval, suffixes)
     return np.sort(suffixes[suffixes > least[interval]])
 
@@ -145,7 +144,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     merged, all pieces of an anchor in one task. Tasks are of bounded size, whatever the corpus.
     """
     cut = texts.mapInArrow(_pieces(length), "anchor long, piece long, doc long, tie long, start int, windows int")
-    twice = cut.groupBy("anchor").count().where("count > 1").select("anchor")
+    twice = stored(cut.groupBy("anchor").count().where("count > 1").select("anchor"), "repeats_anchors")
     shared = stored(cut.join(twice, "anchor", "left_semi"), "repeats_shared")
     firsts = stored(
         shared.groupBy("anchor", "piece").agg(F.min(F.struct("doc", "tie", "start")).alias("first"), F.max("windows").alias("windows")),

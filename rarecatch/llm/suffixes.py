@@ -34,50 +34,52 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         key = key << bits | np.where(left >= j, padded[j : j + n], 0)
     reach = first
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.diff(key[order], prepend=-1) != 0
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(new)
-        if new.all() or reach > left.max(initial=0):
+        if new.all():
             return order
+        if reach > left.max(initial=0):
+            return np.argsort(rank * n + np.arange(n))
         behind = np.zeros(n, np.int64)
-        goes_on = left >= reach
-        behind[goes_on] = rank[np.flatnonzero(goes_on) + reach]
+        goes_on = np.flatnonzero(left >= reach)
+        behind[goes_on] = rank[goes_on + reach]
         key = rank * (n + 1) + behind
         reach *= 2
 
 
-def merged_blocks(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(suffixes, common)`` of the strings of all ``shards`` together, sorted by their first ``depth`` symbols.
+def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(suffixes, before, longer)``: the suffix array, its Burrows-Wheeler transform, and the row of each
+    suffix lengthened by the symbol before it, which follows from the transform alone."""
+    suffixes = suffix_array(text)
+    before = text[suffixes - 1]
+    longer = np.empty(len(text), np.int32)
+    longer[np.argsort(before, kind="stable")] = np.arange(len(text))
+    return suffixes, before, longer
 
-    ``suffixes`` are places in the joined shards; ``common[i]`` is how many symbols suffix ``i`` shares with the one before
-    it, at most ``depth``. Only the shards are sorted. Their transforms (the symbol before each suffix, in order) are then
-    interleaved: if the interleaving is right for the first h symbols, dealing its symbols to buckets in
-    order makes it right for h + 1. A border between two suffixes that appears in step h means that
-    they share h - 1 symbols.
+
+def repeated_intervals(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(suffixes, interval)``: all suffixes that share their first ``depth`` symbols with another, in order.
+
+    ``suffixes`` are places in the joined shards, ``interval`` numbers those that begin alike. Only the shards are
+    sorted. Their transforms are interleaved step by step: once the interleaving is right for the first h symbols,
+    dealing it to buckets by the symbol before each suffix makes it right for h + 1. Neighbours that step h parts share h - 1
+    symbols. A suffix parted from both of its neighbours repeats nowhere, nor does any longer one that ends in it, so both leave.
     """
-    arrays = [suffix_array(text) for text in shards]
-    before = np.concatenate([text[array - 1] for text, array in zip(shards, arrays)])
-    small = np.min_scalar_type(len(shards))
-    source = np.repeat(np.arange(len(shards), dtype=small), [len(t) for t in shards])
-    closing = np.repeat(np.arange(len(shards), dtype=small), [int((t == 0).sum()) for t in shards])
-    n, strings = len(source), len(closing)
-    block = np.zeros(n, np.int32)
-    common = np.full(n, depth, np.int32)
-    mixed = np.empty_like(before)
-    for step in range(depth):
-        mixed[np.argsort(source, kind="stable")] = before
-        order = np.argsort(mixed, kind="stable")
-        source, block, mixed = source[order], block[order], mixed[order]
-        source[:strings] = closing  # the closing 0 of every string is a symbol of its own
-        border = np.ones(n, bool)
-        border[1:] = (mixed[1:] != mixed[:-1]) | (block[1:] != block[:-1])
-        border[:strings] = True
-        common[border & (common == depth)] = step
-        if border.all():
-            break
-        block = np.cumsum(border, dtype=np.int32)
-    starts = np.cumsum([0, *[len(t) for t in shards[:-1]]])
-    suffixes = np.empty(n, np.int64)
-    suffixes[np.argsort(source, kind="stable")] = np.concatenate([a + s for a, s in zip(arrays, starts)])
-    return suffixes, common
+    parts = [transform(text) for text in shards]
+    starts = np.cumsum([0, *[len(text) for text in shards[:-1]]])
+    before = np.concatenate([p[1] for p in parts])
+    longer = np.concatenate([p[2] + np.int32(s) for p, s in zip(parts, starts)])
+    row = np.arange(len(before), dtype=np.int32)
+    interval = np.zeros(len(row), np.int32)
+    for _ in range(depth):
+        symbol = before[row]
+        order = np.argsort(symbol, kind="stable")[np.count_nonzero(symbol == 0) :]  # whole strings end here
+        row, interval, symbol = row[order], interval[order], symbol[order]
+        border = np.ones(len(row) + 1, bool)
+        border[1:-1] = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
+        stays = ~(border[1:] & border[:-1])
+        interval = np.cumsum(border[:-1], dtype=np.int32)[stays]
+        row = longer[row[stays]]
+    return np.concatenate([p[0] + s for p, s in zip(parts, starts)])[row], interval

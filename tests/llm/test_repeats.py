@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -88,11 +89,12 @@ def test_merged_transforms_equal_one_sort():
         some = [rng.integers(1, 4, rng.integers(0, 40)) for _ in range(12)]
         strings += [s.tolist() for s in some]
         shards.append(np.concatenate([np.append(s, 0) for s in some]).astype(np.uint8))
-    found, common = suffixes.merged_blocks(shards, 6)
     tails, at = {}, 0
     for number, s in enumerate(strings):
-        tails |= {at + i: [*[(c, 0) for c in s[i:]], (0, number)][:6] for i in range(len(s) + 1)}
+        tails |= {at + i: tuple(s[i : i + 6]) for i in range(len(s) - 5)}
         at += len(s) + 1
-    assert [tails[f] for f in found] == sorted(tails.values())
-    for a, b, shared in zip(found, found[1:], common[1:]):
-        assert shared == next((i for i, (x, y) in enumerate(zip(tails[a], tails[b])) if x != y), 6)
+    count = Counter(tails.values())
+    found, interval = suffixes.repeated_intervals(shards, 6)
+    got = list(zip([tails[f] for f in found], interval))
+    assert sorted(found) == sorted(f for f, tail in tails.items() if count[tail] > 1)
+    assert got == sorted(got) and len(set(got)) == len(set(interval)) == len({tail for tail, _ in got})
