@@ -51,16 +51,16 @@ def _typed(cell: Column, dtype: T.DataType) -> Column:
     return F.when(cell.rlike(pattern), cell.try_cast(dtype))
 
 
-def csv_sources(files: DataFrame) -> DataFrame:
-    """(source, content) of every CSV: plain files, and safe members of readable archives."""
+def csv_sources(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(sources, rejections)``: path, name and content of every CSV, plain or in an archive, and what could not be read."""
     plain = files.where(~is_archive() & F.lower("path").endswith(".csv")).select(
-        F.col("path").alias("source"), "content"
+        "path", F.col("path").alias("source"), "content"
     )
-    members, _ = archive_members(files)
+    members, rejected = archive_members(files)
     inner = members.where(F.lower("member").endswith(".csv")).select(
-        F.concat("archive", F.lit("!"), "member").alias("source"), "content"
+        F.col("archive").alias("path"), F.concat("archive", F.lit("!"), "member").alias("source"), "content"
     )
-    return plain.unionByName(inner)
+    return plain.unionByName(inner), rejected
 
 
 def parse_transactions(sources: DataFrame, width: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -134,7 +134,7 @@ def parse_transactions(sources: DataFrame, width: int | None = None) -> tuple[Da
 
 def read_raw_transactions(files: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
     """Typed transactions of every landed CSV; bad rows and rejected sources are quarantined."""
-    rows, bad, rejected = parse_transactions(csv_sources(files))
+    rows, bad, rejected = parse_transactions(csv_sources(files)[0])
     if quarantine_dir is not None:
         bad.write.mode("append").parquet(f"{quarantine_dir}/bad_rows")
         rejected.write.mode("append").parquet(f"{quarantine_dir}/rejected_sources")

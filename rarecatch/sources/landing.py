@@ -11,17 +11,19 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import lzma
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rarecatch.session import cut_lineage, read_table, work_dir
+from rarecatch.session import cut_lineage, read_table, stored, work_dir
+from rarecatch.sources.merged import MergedTable
 from rarecatch.sources.versions import all_paths, write_version
 
 MEMBER_SCHEMA = T.StructType(
@@ -72,6 +74,7 @@ _ARCHIVE_ERRORS = (
     zipfile.BadZipFile,
     zipfile.LargeZipFile,
     zlib.error,
+    lzma.LZMAError,
     EOFError,
     OSError,
     ValueError,
@@ -85,7 +88,8 @@ def _archive_rows(path: str, content: bytes) -> Iterator[tuple]:
 
     The archive is checked completely first (every member's CRC), so a truncated or
     corrupt archive gives a single rejection row and no members; members are then
-    decompressed and emitted one by one, so memory holds one member at a time.
+    decompressed and emitted one by one, so memory holds one member at a time. Of
+    members that share a name the last one counts, as in every ZIP tool.
     """
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
@@ -97,7 +101,7 @@ def _archive_rows(path: str, content: bytes) -> Iterator[tuple]:
         yield (path, None, None, None, f"unreadable archive: bad member {broken}")
         return
     with zf:
-        for info in zf.infolist():
+        for info in {i.filename: i for i in zf.infolist()}.values():
             if info.is_dir():
                 continue
             why = unsafe_member(info.filename)
@@ -136,57 +140,70 @@ def archive_members(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, rejected
 
 
-def raw_objects(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(objects, quarantine): plain files keep their path; members go under the archive's name."""
-    members, rejected = archive_members(files)
+#: What a landing run stores: objects, and rejections as rows without content.
+LANDED_SCHEMA = T.StructType([*OBJECT_SCHEMA.fields, *QUARANTINE_SCHEMA.fields[1:]])
+
+
+def raw_objects(files: DataFrame) -> DataFrame:
+    """Objects and rejections of ``files`` in one pass: plain files keep their path, members go under the archive's name."""
     plain = files.where(~is_archive()).select(
         F.col("path").alias("object_name"),
         F.col("path").alias("source_path"),
         F.length("content").cast("long").alias("size"),
         "content",
+        F.lit(None).cast("string").alias("member"),
+        F.lit(None).cast("string").alias("reason"),
     )
-    expanded = members.select(
-        F.concat(F.regexp_replace("archive", _ZIP, ""), F.lit("/"), F.col("member")).alias("object_name"),
+    name = F.concat(F.regexp_replace("archive", _ZIP, ""), F.lit("/"), F.col("member"))
+    inside = expand_archives(files).select(
+        F.when(F.col("reason").isNull(), name).alias("object_name"),
         F.col("archive").alias("source_path"),
         "size",
         "content",
+        "member",
+        "reason",
     )
-    objects = plain.unionByName(expanded)
-    # Two sources naming the same object: keep the one with the greatest source path.
-    pick = Window.partitionBy("object_name").orderBy(F.desc("source_path"))
-    objects = objects.withColumn("_r", F.row_number().over(pick)).where("_r = 1").drop("_r")
-    return objects, rejected
+    return plain.unionByName(inside)
 
 
 def read_raw_zone(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every object of the raw zone, in its most recently landed form."""
+    """Every object of the raw zone, in its most recently landed form.
+
+    Which stored copy of a name counts (of the newest run, then of the greatest source path) is found from
+    the names alone. The others are listed, and contents move between machines only if that list is long.
+    """
     paths = all_paths(spark, raw_dir)
     if not paths:
         return spark.createDataFrame([], OBJECT_SCHEMA)
-    schema = T.StructType([*OBJECT_SCHEMA.fields, T.StructField("version", T.StringType())])
-    stored = spark.read.schema(schema).option("basePath", raw_dir).parquet(*paths)
-    newest = stored.groupBy("object_name").agg(F.max("version").alias("version"))
-    return stored.join(newest, ["object_name", "version"]).select(*OBJECT_SCHEMA.fieldNames())
+    schema = T.StructType([*LANDED_SCHEMA.fields, T.StructField("version", T.StringType())])
+    objects = spark.read.schema(schema).option("basePath", raw_dir).parquet(*paths).where("object_name IS NOT NULL")
+    copy = F.struct("version", "source_path")
+    newest = objects.groupBy("object_name").agg(F.max(copy).alias("newest"))
+    names = ["object_name", "version", "source_path"]
+    older = stored(objects.select(*names).join(newest, "object_name").where(copy < F.col("newest")).select(*names), "older_objects")
+    return objects.join(older, names, "left_anti").select(*OBJECT_SCHEMA.fieldNames())
 
 
-def write_objects(objects: DataFrame, raw_dir: str) -> None:
-    """Add ``objects`` to the raw zone; an object replaces any earlier one of its name.
+def write_objects(files: DataFrame, raw_dir: str) -> DataFrame:
+    """Add the objects of ``files`` to the raw zone; returns the rejections.
 
-    Each landing run writes its objects as a new version of the zone and nothing is
-    rewritten or deleted; readers take the newest copy of each name. Landing the same
-    objects again leaves the zone's content unchanged.
+    Each landing run is a new version of the zone, written in one pass without moving contents between
+    machines. Nothing is rewritten or deleted; readers take the newest copy of each name, so landing the same
+    files again leaves the zone's content unchanged.
     """
-    spark = objects.sparkSession
-    write_version(spark, raw_dir, lambda path: objects.write.mode("errorifexists").parquet(path))
+    path = write_version(files.sparkSession, raw_dir, raw_objects(files).write.mode("errorifexists").parquet)
+    landed = files.sparkSession.read.schema(LANDED_SCHEMA).parquet(path)
+    return landed.where("reason IS NOT NULL").select(*QUARANTINE_SCHEMA.fieldNames())
+
+
+def quarantine(folder: str) -> MergedTable:
+    """The rejections of all landing runs, each listed once."""
+    return MergedTable(folder, QUARANTINE_SCHEMA)
 
 
-def land_raw_files(files: DataFrame, raw_dir: str, quarantine_dir: str) -> DataFrame:
-    """Land every file and archive member into ``raw_dir``; returns the objects landed."""
-    objects, rejected = raw_objects(files)
-    objects = cut_lineage(objects)
-    write_objects(objects, raw_dir)
-    rejected.write.mode("append").parquet(quarantine_dir)
-    return objects
+def land_raw_files(files: DataFrame, raw_dir: str, quarantine_dir: str) -> None:
+    """Land every file and archive member into ``raw_dir``."""
+    quarantine(quarantine_dir).add(write_objects(files, raw_dir))
 
 
 MANIFEST_SCHEMA = T.StructType(
@@ -217,15 +234,12 @@ def land_new_files(files: DataFrame, raw_dir: str, quarantine_dir: str, manifest
     """
     spark = files.sparkSession
     done = read_manifest(spark, manifest_dir).select("path")
-    new = cut_lineage(files.join(done, "path", "left_anti"))
+    new = stored(files.select("path", "modification_time").join(done, "path", "left_anti"), "new_files")
     n = new.count()
     if n == 0:
         return 0
-    objects, rejected = raw_objects(new)
-    objects = cut_lineage(objects)
-    write_objects(objects, raw_dir)
-    rejected = cut_lineage(rejected)
-    rejected.write.mode("append").parquet(quarantine_dir)
+    rejected = write_objects(files.join(new.select("path"), "path", "left_semi"), raw_dir)
+    quarantine(quarantine_dir).add(rejected)
     failed = rejected.where(F.col("member").isNull()).select(F.col("source_path").alias("path"), F.lit(1).alias("_bad"))
     entries = new.join(failed, "path", "left").select(
         "path",

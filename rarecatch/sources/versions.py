@@ -24,6 +24,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("tag", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("replaces", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -33,12 +34,17 @@ def new_stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(spark: SparkSession, folder: str, write: Callable[[str], None], tag: str = "") -> str:
-    """Run ``write(path)`` into a fresh version folder, then log it; returns the path."""
+def write_version(
+    spark: SparkSession, folder: str, write: Callable[[str], None], tag: str = "", replaces: tuple[str, ...] = ()
+) -> str:
+    """Run ``write(path)`` into a fresh version folder, then log it; returns the path.
+
+    ``replaces`` names versions whose content the new one holds too; readers of all versions skip them.
+    """
     version = new_stamp()
     path = f"{folder}/version={version}"
     write(path)
-    entry = spark.createDataFrame([(version, path, tag, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
+    entry = spark.createDataFrame([(version, path, tag, dt.datetime.now(dt.timezone.utc), list(replaces))], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{folder}/_versions")
     return path
 
@@ -71,9 +77,16 @@ def latest_per_tag(spark: SparkSession, folder: str) -> list[str]:
     return [r[0] for r in log.join(best, ["tag", "version"]).select("path").collect()]
 
 
-def all_paths(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of every complete version, oldest first."""
+def live_versions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Version name -> path of every complete version that no other one replaces, oldest first."""
     log = version_log(spark, folder)
     if log is None:
-        return []
-    return [r[0] for r in log.orderBy("version").select("path").collect()]
+        return {}
+    rows = log.orderBy("version").select("version", "path", "replaces").collect()
+    gone = {name for r in rows for name in r["replaces"] or ()}
+    return {r["version"]: r["path"] for r in rows if r["version"] not in gone}
+
+
+def all_paths(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of every complete version that no other one replaces, oldest first."""
+    return list(live_versions(spark, folder).values())

@@ -5,9 +5,11 @@ from __future__ import annotations
 import csv as pycsv
 import io
 import math
+import warnings
 import zipfile
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from rarecatch.schema import RAW_TXN_SCHEMA
@@ -77,8 +79,7 @@ def test_incremental_landing_resumes(spark, sf001, scratch):
     landing.land_new_files(files.where(F.col("modification_time") <= cut), *args)
     # A stopped run: objects of a later file written, its manifest entry not.
     later = files.where(F.col("modification_time") > cut).limit(1)
-    objects, _ = landing.raw_objects(later)
-    landing.write_objects(objects, f"{inc}/raw")
+    landing.write_objects(later, f"{inc}/raw")
     landing.land_new_files(files, *args)
     assert landing.land_new_files(files, *args) == 0
     got = sorted((r.object_name, bytes(r.content)) for r in landing.read_raw_zone(spark, f"{inc}/raw").collect())
@@ -167,10 +168,10 @@ def test_export_round_trip(spark, sf001, odd_dir):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def _damaged_archives():
+def _damaged_archives(method):
     """Archives broken on purpose: flipped bytes, a cut end, and an encryption flag."""
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
+    with zipfile.ZipFile(buffer, "w", method) as z:
         z.writestr("a.csv", "some,text\n" * 500)
         size = z.getinfo("a.csv").compress_size
     good = buffer.getvalue()
@@ -182,16 +183,41 @@ def _damaged_archives():
     return [*flipped, good[:-30], bytes(locked), b""]
 
 
-def test_no_damaged_archive_stops_the_job(spark):
-    broken = _damaged_archives()
+@pytest.mark.parametrize("method,unused", [(zipfile.ZIP_DEFLATED, 1), (zipfile.ZIP_BZIP2, 1), (zipfile.ZIP_LZMA, 8)])
+def test_no_damaged_archive_stops_the_job(spark, method, unused):
+    broken = _damaged_archives(method)
     files = spark.createDataFrame([(f"{i}.zip", bytearray(b)) for i, b in enumerate(broken)], "path string, content binary")
     members, rejected = landing.archive_members(files)
-    # The last flipped byte may hold unused bits only; such an archive still reads whole.
+    # Some bytes hold no data or bits without use; archives damaged there still read whole.
     whole = {r.archive for r in members.collect() if bytes(r.content) == b"some,text\n" * 500}
-    assert members.count() == len(whole) <= 1
+    assert members.count() == len(whole) <= unused
     assert {r.source_path for r in rejected.collect()} | whole == {f"{i}.zip" for i in range(len(broken))}
 
 
+def test_members_that_share_a_name(spark, scratch):
+    # an archive made up for the test
+    buffer = io.BytesIO()
+    with warnings.catch_warnings(), zipfile.ZipFile(buffer, "w") as z:
+        warnings.simplefilter("ignore")
+        for text in ("first", "second", "last"):
+            z.writestr("a.csv", text)
+    rows = [("x.zip", bytearray(buffer.getvalue())), ("x/a.csv", bytearray(b"plain"))]
+    files = spark.createDataFrame(rows, "path string, content binary")
+    assert [bytes(r.content) for r in landing.archive_members(files)[0].collect()] == [b"last"]
+    for _ in range(2):
+        landing.land_raw_files(files, f"{scratch}/raw", f"{scratch}/q")
+        assert [(r.object_name, bytes(r.content)) for r in landing.read_raw_zone(spark, f"{scratch}/raw").collect()] == [("x/a.csv", b"plain")]
+
+
+def test_landing_moves_no_contents(spark, sf001, scratch):
+    files = spark.read.parquet(f"{sf001}/landed_files.parquet")
+    assert "Exchange" not in landing.raw_objects(files)._jdf.queryExecution().toString()
+    for _ in range(2):
+        landing.land_raw_files(files, f"{scratch}/raw", f"{scratch}/q")
+    rejected = landing.quarantine(f"{scratch}/q").read(spark)
+    assert rejected.count() == rejected.distinct().count() == landing.archive_members(files)[1].distinct().count()
+
+
 def test_bad_header_without_rows_and_lines_with_extra_cells(spark):
     names = ["" if f.name == "row_index" else f.name for f in RAW_TXN_SCHEMA.fields]
     header = ",".join(sorted(names, key=bool))
