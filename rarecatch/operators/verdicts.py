@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from rarecatch.functions.encoding import verdict_label
 from rarecatch.session import read_table
 from rarecatch.sources.partials import read_partials, write_partial
+from rarecatch.sources.versions import live_versions, log_rows, write_version
 
 # Current verdict per payment: latest successful answer, ties to the higher model version.
 LATEST_VERDICTS_SQL = """
@@ -119,13 +120,35 @@ def merge_verdicts(partials: DataFrame) -> DataFrame:
     )
 
 
-def upsert_verdicts(log_batch: DataFrame, table: str, batch_id: str) -> DataFrame:
+def read_verdicts(spark: SparkSession, table: str) -> DataFrame:
+    """The current verdicts of a verdict table."""
+    return merge_verdicts(read_partials(spark, table, VERDICT_SCHEMA))
+
+
+def upsert_verdicts(log_batch: DataFrame, table: str) -> DataFrame:
     """Fold one batch of the scoring log into the verdict table; returns the current verdicts.
 
-    Applying the same batch again replaces its own contribution, so it changes nothing.
+    A batch is known by its content (the number of its rows and the sum of their hashes), so applying the
+    same one again, at any later time, changes nothing.
+    """
+    spark = log_batch.sparkSession
+    content = F.sum(F.xxhash64(*log_batch.columns).cast("decimal(38,0)"))
+    batch = ":".join(str(v) for v in log_batch.agg(F.count(F.lit(1)), content).first())
+    if batch not in {r["tag"] for r in log_rows(spark, table)}:
+        write_partial(latest_verdicts(log_batch), table, batch)
+    return read_verdicts(spark, table)
+
+
+def compact_verdicts(spark: SparkSession, table: str) -> int:
+    """Merge the stored batches of a verdict table into one; returns how many there were.
+
+    Readers see the old batches or the merged one, which hold the same verdicts. Run one compaction at a time.
     """
-    write_partial(latest_verdicts(log_batch), table, batch_id)
-    return merge_verdicts(read_partials(log_batch.sparkSession, table, VERDICT_SCHEMA))
+    old = tuple(live_versions(spark, table))
+    if len(old) > 1:
+        merged = read_verdicts(spark, table)
+        write_version(spark, table, merged.write.mode("errorifexists").parquet, tag=f"merged {old[-1]}", replaces=old)
+    return len(old)
 
 
 def scored_rows(txns: DataFrame, served: DataFrame, keep_unscored: bool = False) -> DataFrame:
@@ -210,7 +233,7 @@ def latest_verdict_per_payment_from_tables(spark: SparkSession, tables_dir: str)
     from rarecatch.session import work_dir
 
     log = read_table(spark, tables_dir, "served_predictions")
-    return upsert_verdicts(log, work_dir(spark, "verdicts"), "served_predictions")
+    return upsert_verdicts(log, work_dir(spark, "verdicts"))
 
 
 def attach_predictions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,37 +14,37 @@ from rarecatch.plans.preparation import prepare_dataset
 from rarecatch.plans.selection import train_and_select
 from rarecatch.schema import RAW_TXN_COLUMNS
 from rarecatch.session import read_table, work_dir
-from rarecatch.sources.csv import read_raw_transactions
+from rarecatch.sources.csv import landed_sources, read_sources
 from rarecatch.sources.landing import land_raw_files
 
 ROW_BITS = 32
 
 
-def with_unique_ids(parsed: DataFrame) -> DataFrame:
-    """Replace ``row_index`` by an id unique per (source, row_index).
+def with_unique_ids(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(rows, refused)``: ``row_index`` replaced by an id unique per (source, row_index).
 
     Sources are numbered in name order (one row per source file), and the id is
-    ``source_number * 2^32 + row_index``; a row index outside [0, 2^32) is an error.
+    ``source_number * 2^32 + row_index``. Rows whose index is null or outside [0, 2^32) can't be told apart and are refused.
     """
-    bad = parsed.where((F.col("row_index") < 0) | (F.col("row_index") >= 1 << ROW_BITS)).limit(1).collect()
-    if bad:
-        raise ValueError(f"row index out of range in {bad[0]['source']}: {bad[0]['row_index']}")
+    usable = F.coalesce(F.col("row_index").between(0, (1 << ROW_BITS) - 1), F.lit(False))
     # One row per source file: the numbering window runs over the file list only.
     numbers = parsed.select("source").distinct().withColumn(
         "_source_no", F.row_number().over(Window.orderBy("source")).cast("long")
     )
-    ided = parsed.join(numbers, "source").withColumn(
+    ided = parsed.where(usable).join(numbers, "source").withColumn(
         "row_index", F.shiftleft("_source_no", ROW_BITS) + F.col("row_index")
     )
-    return ided.select(*RAW_TXN_COLUMNS)
+    return ided.select(*RAW_TXN_COLUMNS), parsed.where(~usable)
 
 
 def etl_train_daily(files: DataFrame, registry: DataFrame | None, out: str, store: str) -> DataFrame:
     """Raw files to a published model; returns this run's leaderboard."""
     spark = files.sparkSession
     land_raw_files(files, f"{out}/raw", f"{out}/landing_quarantine")
-    parsed = read_raw_transactions(files, f"{out}/parse_quarantine")
-    with_unique_ids(parsed).write.mode("errorifexists").parquet(f"{out}/transactions")
+    parsed = read_sources(landed_sources(spark, f"{out}/raw"), f"{out}/parse_quarantine")
+    rows, refused = with_unique_ids(parsed)
+    rows.write.mode("errorifexists").parquet(f"{out}/transactions")
+    refused.write.mode("errorifexists").parquet(f"{out}/parse_quarantine/unnumbered_rows")
     txns = spark.read.parquet(f"{out}/transactions")
     prepared = prepare_dataset(txns, f"{out}/prepared")
     return train_and_select(prepared, spark, f"{out}/training", store, registry)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from rarecatch.schema import RAW_TXN_SCHEMA
 from rarecatch.session import cut_lineage, read_table, work_dir
-from rarecatch.sources.landing import archive_members, is_archive
+from rarecatch.sources.landing import archive_members, current_objects, is_archive
 from rarecatch.sources.versions import current_path, write_version
 
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "None")
@@ -63,6 +63,12 @@ def csv_sources(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return plain.unionByName(inner), rejected
 
 
+def landed_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``(source, content)`` of every CSV in the raw zone, named as when read from the landed files."""
+    objects = current_objects(spark, raw_dir).where(F.lower("object_name").endswith(".csv"))
+    return objects.select(F.concat_ws("!", "source_path", "member").alias("source"), "content")
+
+
 def parse_transactions(sources: DataFrame, width: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(rows, bad_rows, rejected_sources) parsed from (source, content) pairs.
 
@@ -134,7 +140,12 @@ def parse_transactions(sources: DataFrame, width: int | None = None) -> tuple[Da
 
 def read_raw_transactions(files: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
     """Typed transactions of every landed CSV; bad rows and rejected sources are quarantined."""
-    rows, bad, rejected = parse_transactions(csv_sources(files)[0])
+    return read_sources(csv_sources(files)[0], quarantine_dir)
+
+
+def read_sources(sources: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
+    """Typed transactions of ``(source, content)`` pairs; bad rows and rejected sources are quarantined."""
+    rows, bad, rejected = parse_transactions(sources)
     if quarantine_dir is not None:
         bad.write.mode("append").parquet(f"{quarantine_dir}/bad_rows")
         rejected.write.mode("append").parquet(f"{quarantine_dir}/rejected_sources")

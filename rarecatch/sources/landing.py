@@ -167,21 +167,26 @@ def raw_objects(files: DataFrame) -> DataFrame:
 
 
 def read_raw_zone(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every object of the raw zone, in its most recently landed form.
+    """Every object of the raw zone, in its most recently landed form."""
+    return current_objects(spark, raw_dir).select(*OBJECT_SCHEMA.fieldNames())
+
+
+def current_objects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The raw zone's objects with the member of the archive that each came from, if any.
 
     Which stored copy of a name counts (of the newest run, then of the greatest source path) is found from
     the names alone. The others are listed, and contents move between machines only if that list is long.
     """
     paths = all_paths(spark, raw_dir)
     if not paths:
-        return spark.createDataFrame([], OBJECT_SCHEMA)
+        return spark.createDataFrame([], LANDED_SCHEMA)
     schema = T.StructType([*LANDED_SCHEMA.fields, T.StructField("version", T.StringType())])
     objects = spark.read.schema(schema).option("basePath", raw_dir).parquet(*paths).where("object_name IS NOT NULL")
     copy = F.struct("version", "source_path")
     newest = objects.groupBy("object_name").agg(F.max(copy).alias("newest"))
     names = ["object_name", "version", "source_path"]
     older = stored(objects.select(*names).join(newest, "object_name").where(copy < F.col("newest")).select(*names), "older_objects")
-    return objects.join(older, names, "left_anti").select(*OBJECT_SCHEMA.fieldNames())
+    return objects.join(older, names, "left_anti")
 
 
 def write_objects(files: DataFrame, raw_dir: str) -> DataFrame:

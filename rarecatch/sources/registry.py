@@ -3,9 +3,9 @@
 A bundle is everything needed to score: the family, the fitted parameters (linear
 coefficients, or a saved MLlib forest), the scaler statistics, the category
 vocabulary and the model's input schema. Bundles live under
-``<store>/<model_name>/version=<N>/<attempt>/``. Publishing writes the bundle first and appends
-its row to the ``<store>/_published`` log last, so a reader that resolves versions
-through the log never sees a half-written bundle.
+``<store>/<model_name>/<attempt>/``. Publishing writes the bundle first, then takes the next free
+version number, and adds its row to the ``<store>/_published`` log last. Readers resolve versions
+through the log, so they never see a half-written bundle, and runs that publish at once never share a number.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rarecatch.schema import CATEGORIES, FEATURE_NAMES, MODEL_INPUT_SCHEMA, NUMERIC_FEATURES
-from rarecatch.sources.versions import new_stamp
+from rarecatch.sources.versions import append_entry, new_stamp, read_log
 
 READY = "READY"
 
@@ -150,7 +151,7 @@ def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str) -> None:
         list(bundle.feature_names),
         [float(x) for x in bundle.scaler_mean],
         [float(x) for x in bundle.scaler_scale],
-        [float(x) for x in bundle.weights] if bundle.weights is not None else None,
+        [None if x is None else float(x) for x in bundle.weights] if bundle.weights is not None else None,
         float(bundle.intercept) if bundle.intercept is not None else None,
         list(bundle.vocabulary),
         bundle.input_schema,
@@ -189,12 +190,25 @@ _LOG_SCHEMA = T.StructType(
 
 def published_log(spark: SparkSession, store: str) -> DataFrame | None:
     """The publication log of ``store``, or None before the first publish."""
+    return read_log(spark, f"{store}/_published", _LOG_SCHEMA)
+
+
+def create_once(spark: SparkSession, path: str) -> bool:
+    """Create an empty file at ``path``; False if there is one, also when several try at the same moment."""
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    target = files.makeQualified(target)
+    files.mkdirs(target.getParent())
+    if files.getUri().getScheme() == "file":  # whose Hadoop driver looks first and creates later
+        return jvm.java.io.File(target.toUri().getPath()).createNewFile()
     try:
-        return spark.read.schema(_LOG_SCHEMA).parquet(f"{store}/_published")
-    except Exception as err:  # a missing folder is an empty log
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+        files.create(target, False).close()
+    except Py4JJavaError as err:
+        if files.exists(target):
+            return False
+        raise err
+    return True
 
 
 def publish_bundle(
@@ -206,14 +220,18 @@ def publish_bundle(
     """Publish ``bundle`` as the next version of its model name; returns the new version row.
 
     The version is 1 + the highest version in the registry or the store, whatever its
-    status. The bundle is written completely before its log row is appended.
+    status. The bundle is written completely before it gets its number, so runs that publish at the same
+    time don't wait for each other, and one that stops midway leaves at most a number unused.
     """
-    version = next_version(spark, registry, store, bundle.model_name)
-    bundle.version = version
     # A fresh folder per attempt: an attempt that stopped before its log row is left
     # alone and never read.
-    path = f"{store}/{bundle.model_name}/version={version}/{new_stamp()}"
+    attempt = new_stamp()
+    path = f"{store}/{bundle.model_name}/{attempt}"
     save_bundle(spark, bundle, path)
+    version = next_version(spark, registry, store, bundle.model_name)
+    while not create_once(spark, f"{store}/{bundle.model_name}/_taken/{version}"):
+        version += 1
+    bundle.version = version
     row = (
         bundle.model_name,
         version,
@@ -223,10 +241,25 @@ def publish_bundle(
         path,
     )
     entry = spark.createDataFrame([row], _LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{store}/_published")
+    append_entry(entry, f"{store}/_published", attempt)
     return entry.select("model_name", "version", "status")
 
 
+def published_bundles(spark: SparkSession, store: str, model_name: str) -> list[ModelBundle]:
+    """Every completely published bundle of ``model_name`` in ``store``, by version."""
+    log = published_log(spark, store)
+    if log is None:
+        return []
+    rows = log.where((F.col("model_name") == model_name) & (F.col("status") == READY)).orderBy("version").collect()
+    return [_published(spark, r) for r in rows]
+
+
+def _published(spark: SparkSession, entry: Row) -> ModelBundle:
+    bundle = load_bundle(spark, entry["path"])
+    bundle.version = entry["version"]
+    return bundle
+
+
 def resolve_published(spark: SparkSession, store: str, model_name: str) -> ModelBundle | None:
     """The newest completely published bundle of ``model_name`` in ``store``, or None."""
     log = published_log(spark, store)
@@ -237,7 +270,7 @@ def resolve_published(spark: SparkSession, store: str, model_name: str) -> Model
         .orderBy(F.desc("version"))
         .take(1)
     )
-    return load_bundle(spark, latest[0]["path"]) if latest else None
+    return _published(spark, latest[0]) if latest else None
 
 
 def new_run_id() -> str:

@@ -14,7 +14,7 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,20 +45,30 @@ def write_version(
     path = f"{folder}/version={version}"
     write(path)
     entry = spark.createDataFrame([(version, path, tag, dt.datetime.now(dt.timezone.utc), list(replaces))], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{folder}/_versions")
+    append_entry(entry, f"{folder}/_versions", version)
     return path
 
 
-def version_log(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The complete versions of ``folder``, or None before the first one."""
+def append_entry(entry: DataFrame, log: str, name: str) -> None:
+    """Add a row to a log. Each has a folder of its own, since Spark writers that share one disturb each other."""
+    entry.coalesce(1).write.mode("errorifexists").parquet(f"{log}/{name}")
+
+
+def read_log(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame | None:
+    """All complete rows of a log, or None before the first one."""
     try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/_versions")
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(log)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
 
 
+def version_log(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The complete versions of ``folder``, or None before the first one."""
+    return read_log(spark, f"{folder}/_versions", LOG_SCHEMA)
+
+
 def current_path(spark: SparkSession, folder: str) -> str | None:
     """Path of the newest complete version, or None."""
     log = version_log(spark, folder)
@@ -68,23 +78,26 @@ def current_path(spark: SparkSession, folder: str) -> str | None:
     return row[0] if row else None
 
 
+def log_rows(spark: SparkSession, folder: str) -> list[Row]:
+    """The log of ``folder`` in order of versions, one small row per write; empty before the first."""
+    log = version_log(spark, folder)
+    return log.orderBy("version").collect() if log is not None else []
+
+
+def not_replaced(log: list[Row]) -> list[Row]:
+    """The versions that no other one replaces."""
+    gone = {name for r in log for name in r["replaces"] or ()}
+    return [r for r in log if r["version"] not in gone]
+
+
 def latest_per_tag(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the newest complete version of every tag (one per batch, say)."""
-    log = version_log(spark, folder)
-    if log is None:
-        return []
-    best = log.groupBy("tag").agg(F.max("version").alias("version"))
-    return [r[0] for r in log.join(best, ["tag", "version"]).select("path").collect()]
+    return list({r["tag"]: r["path"] for r in not_replaced(log_rows(spark, folder))}.values())
 
 
 def live_versions(spark: SparkSession, folder: str) -> dict[str, str]:
     """Version name -> path of every complete version that no other one replaces, oldest first."""
-    log = version_log(spark, folder)
-    if log is None:
-        return {}
-    rows = log.orderBy("version").select("version", "path", "replaces").collect()
-    gone = {name for r in rows for name in r["replaces"] or ()}
-    return {r["version"]: r["path"] for r in rows if r["version"] not in gone}
+    return {r["version"]: r["path"] for r in not_replaced(log_rows(spark, folder))}
 
 
 def all_paths(spark: SparkSession, folder: str) -> list[str]:

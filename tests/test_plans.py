@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from rarecatch.operators import scoring, verdicts
+from rarecatch.operators import scoring, verdict_history, verdicts
 from rarecatch.plans import reporting
-from rarecatch.sources import registry
+from rarecatch.sources import registry, versions
 from tests.oracle import assert_same
 
 
@@ -47,10 +47,26 @@ def test_report_without_category_skips_category_tables(spark, sf001, scratch):
 def test_reapplying_the_log_changes_nothing(spark, sf001, scratch):
     log = spark.read.parquet(f"{sf001}/served_predictions.parquet")
     first, second = log.randomSplit([0.5, 0.5], seed=1)
-    verdicts.upsert_verdicts(first, scratch, "a")
-    verdicts.upsert_verdicts(second, scratch, "b")
-    once = sorted(verdicts.upsert_verdicts(second, scratch, "b").collect())
-    assert once == sorted(verdicts.latest_verdicts(log).collect())
+    verdicts.upsert_verdicts(first, scratch)
+    verdicts.upsert_verdicts(second, scratch)
+    want = sorted(verdicts.latest_verdicts(log).collect())
+    assert sorted(verdicts.upsert_verdicts(second, scratch).collect()) == want
+    before = verdicts.read_verdicts(spark, scratch)  # a reader that began before the merge
+    assert verdicts.compact_verdicts(spark, scratch) == 2
+    assert sorted(before.collect()) == want == sorted(verdicts.upsert_verdicts(first, scratch).collect())
+    assert len(versions.live_versions(spark, scratch)) == 1
+
+
+def test_verdict_periods_of_any_batches(spark, sf001, odd_dir, scratch):
+    for tables in (sf001, odd_dir):
+        log = spark.read.parquet(f"{tables}/served_predictions.parquet")
+        kept = verdict_history.answers(f"{scratch}/{tables == odd_dir}")
+        first, second, third = log.randomSplit([0.4, 0.3, 0.3], seed=2)
+        for part in (third, first, third):
+            kept.add(part)
+        assert kept.compact(spark) == 3
+        kept.add(second)
+        assert_same(verdict_history.verdict_periods(kept.read(spark)), tables, verdict_history.VERDICT_HISTORY_SQL)
 
 
 def test_command_line_lists_and_runs(spark, sf001, scratch, capsys):

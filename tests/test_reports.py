@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +111,16 @@ def test_label_profiles_match_sql(spark, sf001, odd_dir):
     for tables in (sf001, odd_dir):
         assert_same(profiling.category_fraud_rates_from_tables(spark, tables), tables, profiling.CATEGORY_FRAUD_RATES_SQL)
         assert_same(profiling.fraud_rate_by_hour_from_tables(spark, tables), tables, profiling.FRAUD_RATE_BY_HOUR_SQL)
+
+
+def test_large_group_is_sorted_in_parts(spark):
+    rng = np.random.default_rng(6)
+    amounts = np.round(rng.lognormal(3, 2, 30_000), 2)
+    rows = _amounts(spark, amounts.tolist())
+    got = box_stats.box_stats(rows).first()
+    want = np.quantile(amounts, [0.25, 0.5, 0.75])
+    assert np.allclose([got.q1, got.median, got.q3], want, rtol=1e-12) and got.n == len(amounts)
+    values = rows.groupBy(*box_stats.GROUP, "amt").agg(F.count(F.lit(1)).alias("c")).cache()
+    _, inside = box_stats.ranges_of_ranks(values)
+    parts = [r["count"] for r in inside.groupBy(*box_stats.GROUP, "range").count().collect()]
+    assert 3 <= len(parts) <= 6 and max(parts) < values.count() / 32

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +96,15 @@ def test_label_separate(spark):
     assert x.columns == ["row_index", "amt"] and y.columns == ["row_index", "is_fraud"]
     with pytest.raises(ValueError):
         cleaning.label_separate(df.drop("is_fraud"))
+
+
+def test_publishers_at_the_same_moment(spark, sf001, scratch):
+    known = spark.read.parquet(f"{sf001}/model_registry.parquet")
+    usable = registry.latest_registry_bundle(known, "card_fraud_detector")
+    runs = [dataclasses.replace(usable, run_id=str(i), intercept=float(i)) for i in range(4)]
+    assert registry.create_once(spark, f"{scratch}/card_fraud_detector/_taken/2")  # a run that stopped after it took a number
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        given = [r.first()["version"] for r in pool.map(lambda run: registry.publish_bundle(spark, run, scratch), runs)]
+    assert sorted(given) == [1, 3, 4, 5]
+    stored = registry.published_bundles(spark, scratch, "card_fraud_detector")
+    assert {(b.version, b.run_id, b.intercept) for b in stored} == {(v, str(i), float(i)) for i, v in enumerate(given)}
