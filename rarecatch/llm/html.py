@@ -13,7 +13,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rarecatch.llm.common import without
+from rarecatch.llm.common import stored, without
 from rarecatch.session import read_table
 
 #: Elements whose content is never text of the page.
@@ -26,7 +26,7 @@ CONTAINERS = frozenset(
 #: Elements that begin a new block of text but are not nested.
 BLOCKS = frozenset("address caption dt h1 h2 h3 h4 h5 h6 head hr html legend li p pre summary tr".split())
 #: Containers beside the main text, by tag and by the words of class, id and role.
-BESIDE = frozenset("aside button dialog footer form menu nav".split())
+BESIDE = frozenset("aside button dialog footer menu nav".split())
 BESIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising adsense banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices outbrain pagination "
@@ -35,6 +35,17 @@ BESIDE_WORDS = frozenset(
 )
 #: Those of the words whose containers can hold far more text than a short article.
 LONG_WORDS = frozenset("comment comments consent cookie cookies disqus notice notices replies reply respond".split())
+#: Words that say what kind of box something is, not what is in it. An id like "related-posts" names a place beside
+#: the text, one like "related-work" a chapter of it.
+BOX_WORDS = frozenset(
+    "area articles bar block body bottom box center column container content entry form inner item items left links list "
+    "node outer page panel post posts region right row section site slot stories text top unit user wrap wrapper".split()
+)
+#: The words that also mark single blocks of text.
+BLOCK_WORDS = frozenset(
+    "ad ads advert advertisement advertising adsense consent cookie cookies newsletter notice notices promo promoted "
+    "promotion sponsor sponsored".split()
+)
 #: Elements that hold the main text as a whole. Their classes tell topics rather than places.
 WHOLE = frozenset("article main".split())
 #: The share of a page's own choice that the host's path has to cover.
@@ -44,7 +55,7 @@ _TOKEN = re.compile(
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _WORDS = re.compile(r"[a-z]+")
 _DIGITS = re.compile(r"\d+")
 
@@ -57,20 +68,41 @@ class Page:
     steps: list[str] = field(default_factory=lambda: [""])
     beside: list[bool] = field(default_factory=lambda: [False])
     words: list[frozenset[str]] = field(default_factory=lambda: [frozenset()])
+    headlines: list[int] = field(default_factory=list)
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
 
 
+def _attributes(text: str) -> dict[str, str]:
+    return {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(text)} if text.strip() else {}
+
+
+def _hidden(found: dict[str, str]) -> bool:
+    return "hidden" in found or "display:none" in found.get("style", "").replace(" ", "")
+
+
+def _names(value: str, marks: frozenset[str]) -> set[str]:
+    """The words of ``marks`` in classes or ids that consist of such words and of names for boxes alone."""
+    parts = [set(_WORDS.findall(name)) for name in value.split()]
+    return {w for words in parts if words <= BESIDE_WORDS | BOX_WORDS for w in words & marks}
+
+
 def _described(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool, frozenset[str]]:
     """A container's step in a path (tag and classes, numbers made alike), whether it surely lies beside the text,
     and the words by which it may."""
-    found = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
+    found = _attributes(attributes)
     classes = sorted(set(_DIGITS.sub("0", found.get("class", "")).split()))
-    words = {w for k in ("class", "id", "role") for w in _WORDS.findall(found.get(k, ""))}
-    hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "")
     own_title = tag == "header" and inside_article
-    beside = tag in BESIDE or (tag == "header" and not own_title) or hidden
-    named = frozenset() if tag == "body" or own_title else BESIDE_WORDS & words
-    return ".".join([tag, *(classes if tag not in WHOLE else [])]).replace("/", ""), beside, named
+    beside = tag in BESIDE or (tag == "header" and not own_title) or _hidden(found)
+    if tag in WHOLE:  # an article may be a reader's comment
+        named = _names(found.get("class", "") + " " + found.get("id", ""), LONG_WORDS)
+    else:
+        named = {w for k in ("class", "role") for w in _WORDS.findall(found.get(k, ""))} & BESIDE_WORDS
+        name = found.get("id", "")
+        named |= _names(name, BESIDE_WORDS) if inside_article else BESIDE_WORDS.intersection(_WORDS.findall(name))
+    if tag == "form":
+        named |= {"form"}
+    step = ".".join([tag, *(classes if tag not in WHOLE else [])]).replace("/", "")
+    return step, beside, frozenset() if tag == "body" or own_title else frozenset(named)
 
 
 def _judge_names(page: Page) -> None:
@@ -78,12 +110,14 @@ def _judge_names(page: Page) -> None:
 
     Words such as "with-sidebar" also name what surrounds the text. So a container is not marked if
     it holds every article of the page and more text than there is outside, or nearly all of the text.
-    Outside counts what is not marked itself.
+    Outside counts what is not marked itself. A form that surrounds the text holds its headline or article, too.
     """
     n = len(page.steps)
     whole = [page.steps[i] in WHOLE for i in range(n)]
-    named = [bool(page.words[i]) and not whole[i] for i in range(n)]
-    inside, plain = [0] * n, [0] * n
+    named = [bool(words) for words in page.words]
+    inside, plain, headlines = [0] * n, [0] * n, [0] * n
+    for node in page.headlines:
+        headlines[node] += 1
     articles = [int(whole[i] and not page.words[i] and not page.beside[i]) for i in range(n)]
     for node, block, linked in page.blocks:
         if not page.beside[node]:
@@ -93,6 +127,7 @@ def _judge_names(page: Page) -> None:
         above = page.parents[node]
         inside[above] += inside[node]
         articles[above] += articles[node]
+        headlines[above] += headlines[node]
         plain[above] += 0 if named[node] else plain[node]
     outside = plain[0]
     for node in range(1, n):
@@ -103,6 +138,8 @@ def _judge_names(page: Page) -> None:
             most = inside[node] * 2 > inside[0] and inside[node] * (1 - COVERED) > outside
             if page.words[node] & LONG_WORDS:
                 most = most and every and not outside
+            if "form" in page.words[node]:
+                most = most and bool(articles[node] or headlines[node])
             if most or (every and articles[0] and inside[node] > outside):
                 outside += plain[node]
             else:
@@ -119,16 +156,16 @@ def parse_page(html: str) -> Page:
     articles = 0
     text: list[str] = []
     linked, in_link, at = 0, False, 0
-    headline = False
+    headline = dropped = False
 
     def flush() -> None:
-        nonlocal linked
+        nonlocal linked, dropped
         block = "".join(text)
         block = " ".join((unescape(block) if "&" in block else block).split())
-        if block:
+        if block and not dropped:
             page.blocks.append((stack[-1], block, 0 if headline else min(linked, len(block))))
         text.clear()
-        linked = 0
+        linked, dropped = 0, False
 
     for m in _TOKEN.finditer(html):
         if m.start() > at:
@@ -161,6 +198,11 @@ def parse_page(html: str) -> Page:
         elif tag in BLOCKS:
             flush()
             headline = tag in ("h1", "h2") and not m[2]
+            if headline:
+                page.headlines.append(stack[-1])
+            if m[4] and not m[2]:
+                found = _attributes(m[4])
+                dropped = _hidden(found) or bool(_names(found.get("class", "") + " " + found.get("id", ""), BLOCK_WORDS))
     text.append(html[at:])
     linked += (len(html) - at) * in_link
     flush()
@@ -210,13 +252,18 @@ def text_at(page: Page, path: str) -> str:
 
 
 def main_text(page: Page, path: str | None) -> str:
-    """The text at the host's ``path``, or at the page's own best container if the path misses much of that."""
+    """The text at the host's ``path``, or at the page's own best container.
+
+    The page's own is taken if it surrounds the host's, which then misses a part of the article, or
+    if the host's path gives much less.
+    """
     found = text_at(page, path) if path is not None else ""
     own = best_container(page)
     if own is None or own == path:
         return found
     whole = text_at(page, own)
-    return found if len(found) >= COVERED * len(whole) else whole
+    surrounds = path is not None and path.startswith(own + "/")
+    return whole if surrounds or len(found) < COVERED * len(whole) else found
 
 
 def host(url: Column) -> Column:
@@ -244,7 +291,7 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     """``pages`` with ``text``, each page's main text.
 
     The pages are read twice: to vote on a path per host, and to extract what lies there. A page
-    whose own best container holds clearly more than its host's path uses that container. Null and empty pages give an empty
+    whose own best container surrounds its host's path, or holds clearly more, uses that container. Null and empty pages give an empty
     text; pages without a URL vote together; repeated rows are extracted each; an empty table gives
     an empty result; an existing column ``text`` is replaced.
     """
@@ -258,8 +305,11 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
                 texts.append(main_text(parse_page(source.as_py() or ""), path.as_py()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], [*names, "text"])
 
-    chosen = vote_paths(pages, url, html).select(F.col("host").alias("_host"), F.col("path").alias("_path"))
-    joined = rows.join(chosen, host(F.col(url)) == F.col("_host"), "left").drop("_host")
+    # Stored, so that its size is known: while it is small, pages are not moved to their host's path.
+    chosen = stored(vote_paths(pages, url, html), "host_paths")
+    packed = rows.select(host(F.col(url)).alias("host"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("page"))
+    last = "path" + "_" * max(map(len, names))
+    joined = packed.join(chosen, "host", "left").select("page.*", F.col("path").alias(last))
     return joined.mapInArrow(run, StructType([*rows.schema.fields, StructField("text", StringType())]))
 
 

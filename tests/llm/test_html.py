@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from html import unescape
 
+import pytest
 from pyspark.sql import functions as F
 
 from rarecatch.llm import html
@@ -79,6 +80,39 @@ def test_wrappers_named_after_a_sidebar():
         assert html.main_text(html.parse_page(source), None) == text[3:-4].strip()
 
 
+# pages made up for the test
+SENTENCES = "<p>" + "A sentence of the story. " * 9 + "</p>"
+REMARK = "<p>" + "A remark of a reader. " * 60 + "</p>"
+
+
+@pytest.mark.parametrize(
+    "source,more",
+    [
+        (f"<body><form id='aspnetForm'><nav>Home</nav><h1>Title</h1>{SENTENCES}<footer>me</footer></form></body>", ["Title", None]),
+        (f"<body><article>{SENTENCES}<section id='related-work'><p>Others did it.</p></section></article></body>", [None, "Others did it."]),
+        (f"<body><article>{SENTENCES}<div id='search-algorithms'><p>Sort first.</p></div></article></body>", [None, "Sort first."]),
+        (f"<body><article>{SENTENCES}<div id='related-posts'><p>Other posts.</p></div></article></body>", [None]),
+        (f"<body><article>{SENTENCES}<div aria-hidden='false'><p>Seen.</p></div></article></body>", [None, "Seen."]),
+        (f"<body><div title='hidden gems'>{SENTENCES}</div></body>", [None]),
+        (f"<body><article>{SENTENCES}</article><article class='comment'>{REMARK}</article></body>", [None]),
+        (f"<body><article class='post comments-open'>{SENTENCES}</article><article class='comment'><p>Short.</p></article></body>", [None]),
+        (f"<body><article>{SENTENCES}<p class='advert'>Buy.</p><p class='cookie-notice'>We.</p><p hidden>No.</p><p>End.</p></article></body>", [None, "End."]),
+        (f"<body><div class='story'>{SENTENCES}</div><form><p>Sign up for more.</p></form></body>", [None]),
+    ],
+)
+def test_parts_of_an_article_and_what_is_none(source, more):
+    want = [m or SENTENCES[3:-4].strip() for m in more]
+    assert html.main_text(html.parse_page(source), None).split("\n\n") == want
+
+
+def test_text_beyond_the_path_of_the_host(spark):
+    plain, note = f"<body><div class='story'>{SENTENCES}</div></body>", "<p>A correction.</p></body>"
+    rows = [(i, "http://a.example/", plain, 0, 0, 0) for i in range(3)] + [(3, "http://a.example/", plain.replace("</body>", note), 1, 2, 3)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string, _host int, _path int, host int")
+    got = {r["page_id"]: r for r in html.extract_text(df).collect()}
+    assert got[3]["text"] == got[0]["text"] + "\n\nA correction." and (got[3]["_host"], got[3]["_path"], got[3]["host"]) == (1, 2, 3)
+
+
 def test_text_after_the_last_tag():
     for source in ("if a < b then c", "<div><p>if a < b then c", "<p>if a &lt; b then c<br"):
         assert html.main_text(html.parse_page(source), None) == "if a < b then c"
