@@ -55,6 +55,17 @@ def fingerprints(docs: DataFrame, key: str, text: str, words_per_shingle: int) -
     return rows.mapInArrow(run, "id long, fingerprint long")
 
 
+def _fingerprinted(rows: DataFrame) -> DataFrame:
+    """``(number, content, fingerprint)`` from ``(number, content, text)``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([fingerprint(t.as_py()) for t in batch.column(2)], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], found], ["number", "content", "fingerprint"])
+
+    return rows.mapInArrow(run, "number long, content long, fingerprint long")
+
+
 def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``(a, b)`` of ids whose fingerprints differ in 1 to ``max_bits`` bits.
 
@@ -113,11 +124,24 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest key.
 
-    Rows without a key are kept. Of rows that repeat the smallest key all stay.
+    Rows are told apart by key and text, so a key with two texts loses only the one that is a copy, and
+    of rows equal in both one stays. Rows without a key come last in their group. An empty table stays empty.
     """
-    found = near_duplicates(docs, key, text)
-    gone = found.where(F.col(key) != F.col("component_id")).select(key)
-    return docs.join(gone, key, "left_anti").select(*docs.columns)
+    number, content = F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)), F.xxhash64(F.col(text).cast("string"))
+    rows = docs.select(number.alias("number"), content.alias("content"), F.col(text).cast("string").alias("text"))
+    prints = stored(_fingerprinted(rows), "simhash")
+    row = F.struct("number", "content")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "simhash_distinct")
+    groups = connected_components(near_pairs(distinct.select(F.col("fingerprint").alias("id"), "fingerprint")))
+    joined = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")
+    )
+    kept = joined.groupBy("group").agg(F.min("first").alias("kept"))
+    chosen = joined.join(kept, "group").select("fingerprint", "kept")
+    gone = stored(prints.join(chosen, "fingerprint").where(row != F.col("kept")).select("number", "content").distinct(), "simhash_gone")
+    left = docs.join(gone, (number == gone["number"]) & (content == gone["content"]), "left_anti")
+    repeated = prints.groupBy("number", "content").count().where("count > 1")
+    return left if repeated.isEmpty() else left.dropDuplicates([key, text])
 
 
 def near_duplicates_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

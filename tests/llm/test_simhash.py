@@ -85,3 +85,13 @@ def test_components_of_chains_stars_and_repeats(spark):
 
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_near_duplicates_go_by_row(spark):
+    # documents made up for the test
+    one, two, three = ("".join(f"{w}{i} " for i in range(40)) for w in ("a", "b", "c"))
+    rows = [(1, one, 5), (2, one, 5), (2, two, 5), (3, three, 5), (3, three, 5), (None, one, 5), (None, "alone here", 5), (4, None, 5), (5, "", 5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, number int")
+    got = [(r["doc_id"], r["text"]) for r in simhash.drop_near_duplicates(df).collect()]
+    assert sorted(got, key=str) == sorted([(1, one), (2, two), (3, three), (None, "alone here"), (4, None)], key=str)
+    assert simhash.drop_near_duplicates(df.limit(0)).count() == 0
