@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rarecatch.llm.common import crc32
 from rarecatch.llm.tokens import encoder, tokenizer_path
-from rarecatch.session import read_table
+from rarecatch.session import read_table, work_dir
 
 MAX_LENGTH = 1024
 TOKENIZER = "byte_bpe_50k.json"
@@ -80,6 +80,17 @@ def write_sequences(packed: DataFrame, path: str) -> None:
     packed.withColumn("bucket", F.col("length")).write.partitionBy("bucket").parquet(path)
 
 
+def pack_by_length(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The sequences of ``pack``, stored in one bucket per length and read back.
+
+    A filter on ``bucket`` reads the sequences of one length alone, to draw batches without padding from.
+    """
+    packed = pack(docs, tokenizer, key, text)
+    path = work_dir(docs.sparkSession, "sequences")
+    write_sequences(packed, path)
+    return docs.sparkSession.read.schema(packed.schema.add("bucket", "long")).parquet(path)
+
+
 def packed_digest(packed: DataFrame) -> DataFrame:
     """The sequences with a checksum in place of their ids."""
     columns = [crc32(F.col(c)).alias("ids_crc32") if c == "tokens" else F.col(c) for c in packed.columns]
@@ -88,4 +99,4 @@ def packed_digest(packed: DataFrame) -> DataFrame:
 
 def packed_documents_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document cut into power-of-two sequences of at most 1,024 ids."""
-    return packed_digest(pack(read_table(spark, tables_dir, "documents"), tokenizer_path(TOKENIZER)))
+    return packed_digest(pack_by_length(read_table(spark, tables_dir, "documents"), tokenizer_path(TOKENIZER)))

@@ -106,3 +106,12 @@ def test_checksums_of_documents(spark, sf0001):
     for r in rows:
         ids = np.array(plain.encode(docs[r["doc_id"]], add_special_tokens=False).ids + [2], "<u4")
         assert (r["n_tokens"], r["ids_crc32"]) == (len(ids), zlib.crc32(ids.tobytes()))
+
+
+def test_sequences_are_bucketed_by_length(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    tokenizer = tokens.tokenizer_path(packing.TOKENIZER)
+    stored = packing.pack_by_length(docs, tokenizer)
+    want = packing.pack(docs, tokenizer).select("doc_id", "start", "length", "tokens")
+    assert stored.where("bucket <> length").count() == 0 < stored.where("bucket = 512").count()
+    assert stored.select(*want.columns).exceptAll(want).count() == 0 and stored.count() == want.count()
