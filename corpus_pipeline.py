@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rarecatch.llm.common import stored
-from rarecatch.llm.packing import TOKENIZER, pack
+from rarecatch.llm.packing import TOKENIZER, pack_by_length
 from rarecatch.llm.quality import keep_good_documents
 from rarecatch.llm.secrets import redact_secrets
 from rarecatch.llm.simhash import drop_near_duplicates
@@ -33,8 +33,8 @@ def secret_scans(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Turn the texts into training sequences of power-of-two lengths."""
-    return pack(docs, tokenizer_path(TOKENIZER))
+    """Turn the texts into training sequences of power-of-two lengths, bucketed by length."""
+    return pack_by_length(docs, tokenizer_path(TOKENIZER))
 
 
 STAGES = [
