@@ -40,6 +40,7 @@ def pack(
     text: str = "text",
     end_id: int = END_ID,
     max_length: int = MAX_LENGTH,
+    remember: bool = True,
 ) -> DataFrame:
     """One row per piece: the document's key, where the piece starts in it, and its ids.
 
@@ -48,7 +49,8 @@ def pack(
     ``tokens`` holds the ids as little-endian unsigned 32-bit integers. Every text ends with
     ``end_id``, so null and empty texts give one piece of one id. Repeated rows are packed each;
     an empty table gives no sequences. Nothing is shuffled: a task numbers its own sequences,
-    with its partition in the upper bits.
+    with its partition in the upper bits. Python workers remember encoded words for their next tasks; without
+    ``remember`` they forget them, which takes longer but leaves the memory to other work on the same executors.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,6 +72,9 @@ def pack(
                 ]
                 sequence += len(lengths)
                 yield pa.RecordBatch.from_arrays(columns, ["key", *[c.split()[0] for c in PACKED.split(", ")]])
+        if not remember:
+            del encode
+            encoder.cache_clear()
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     return rows.mapInArrow(run, f"key long, {PACKED}").withColumnRenamed("key", key)
@@ -80,12 +85,12 @@ def write_sequences(packed: DataFrame, path: str) -> None:
     packed.withColumn("bucket", F.col("length")).write.partitionBy("bucket").parquet(path)
 
 
-def pack_by_length(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def pack_by_length(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", remember: bool = True) -> DataFrame:
     """The sequences of ``pack``, stored in one bucket per length and read back.
 
     A filter on ``bucket`` reads the sequences of one length alone, to draw batches without padding from.
     """
-    packed = pack(docs, tokenizer, key, text)
+    packed = pack(docs, tokenizer, key, text, remember=remember)
     path = work_dir(docs.sparkSession, "sequences")
     write_sequences(packed, path)
     return docs.sparkSession.read.schema(packed.schema.add("bucket", "long")).parquet(path)
