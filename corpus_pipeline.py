@@ -34,7 +34,7 @@ def secret_scans(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Turn the texts into training sequences of power-of-two lengths, bucketed by length."""
-    return pack_by_length(docs, tokenizer_path(TOKENIZER))
+    return pack_by_length(docs, tokenizer_path(TOKENIZER), remember=False)
 
 
 STAGES = [
