@@ -9,6 +9,8 @@ row to quarantine instead of stopping the job.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,9 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 CSV_OPTIONS = {"quote": '"', "escape": '"'}
 
+#: Sources larger than this are parsed in slices by several tasks.
+SLICE_BYTES = 32 * 1024 * 1024
+
 PARSED_SCHEMA = T.StructType([T.StructField("source", T.StringType()), *RAW_TXN_SCHEMA.fields])
 
 REJECTED_SOURCE_SCHEMA = T.StructType(
@@ -69,12 +74,27 @@ def landed_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
     return objects.select(F.concat_ws("!", "source_path", "member").alias("source"), "content")
 
 
-def parse_transactions(sources: DataFrame, width: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def line_slices(sources: DataFrame, slice_bytes: int) -> DataFrame:
+    """Every source's lines cut into runs of about ``slice_bytes``, with the place of the first line of each.
+
+    ``sources`` has the columns ``_lines``, an array, and ``_bytes``, the size of the whole.
+    """
+    pieces = F.greatest(F.ceil(F.col("_bytes") / slice_bytes), F.lit(1)).cast("int")
+    per_piece = F.ceil(F.size("_lines") / pieces).cast("int")
+    cut = lambda i: F.struct((i * per_piece).alias("first"), F.slice("_lines", i * per_piece + 1, per_piece).alias("lines"))
+    others = [c for c in sources.columns if c not in ("_lines", "_bytes")]
+    return sources.select(*others, F.explode(F.transform(F.sequence(F.lit(0), pieces - 1), cut)).alias("_slice"))
+
+
+def parse_transactions(
+    sources: DataFrame, width: int | None = None, slice_bytes: int = SLICE_BYTES
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(rows, bad_rows, rejected_sources) parsed from (source, content) pairs.
 
-    ``width`` is the most fields a line may have; by default the widest header. A source
+    ``width`` is the most fields a line may have; by default one more than the widest header. A source
     whose header lacks any output column is rejected whole; its first, blank header name
-    is the row index.
+    is the row index. If any source is larger than ``slice_bytes``, all are cut at line ends into
+    slices of about that size, which are spread over the tasks; otherwise no content is moved.
     """
     # Bytes are taken as UTF-8 text as they are; no re-encoding happens.
     text = F.col("content").cast("string")
@@ -82,18 +102,18 @@ def parse_transactions(sources: DataFrame, width: int | None = None) -> tuple[Da
         "source",
         F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "").alias("_header"),
         F.split(text, "\n").alias("_lines"),
+        F.length("content").cast("long").alias("_bytes"),
     )
-    if width is None:
-        widest = split.agg(F.max(F.size(F.split("_header", ",")))).first()[0] or 1
-        width = widest + 1
+    widest, largest, total = split.agg(F.max(F.size(F.split("_header", ","))), F.max("_bytes"), F.sum("_bytes")).first()
+    width = width or (widest or 1) + 1
     schema = ", ".join(f"_c{i} STRING" for i in range(width))
     # Parsing sits inside a generator so that it runs once per row: projections that
     # reference the parsed struct many times are not allowed to repeat the parse.
     headed = split.select(
-        "source", F.explode(F.array(F.from_csv("_header", schema, CSV_OPTIONS))).alias("_h"), "_lines"
+        "source", F.explode(F.array(F.from_csv("_header", schema, CSV_OPTIONS))).alias("_h"), "_lines", "_bytes"
     )
     header = F.transform(F.array(*[F.col(f"_h._c{i}") for i in range(width)]), lambda x: F.coalesce(x, F.lit("")))
-    named = headed.select("source", header.alias("_names"), "_lines")
+    named = headed.select("source", header.alias("_names"), "_lines", "_bytes")
     wanted = [f.name for f in RAW_TXN_SCHEMA.fields if f.name != "row_index"]
     missing = F.filter(F.array(*[F.lit(n) for n in wanted]), lambda n: ~F.array_contains("_names", n))
     missing = F.when(F.col("_names")[0] == "", missing).otherwise(
@@ -102,9 +122,12 @@ def parse_transactions(sources: DataFrame, width: int | None = None) -> tuple[Da
     named = named.withColumn("_missing", missing)
     # Judged by the header alone, so that a source without data lines is reported too.
     rejected = named.where(F.size("_missing") > 0).select("source", F.col("_missing").alias("missing"))
+    slices = line_slices(named.where(F.size("_missing") == 0).drop("_missing"), slice_bytes)
+    if (largest or 0) > slice_bytes:
+        slices = slices.repartition(math.ceil(total / slice_bytes))
     accepted = (
-        named.where(F.size("_missing") == 0)
-        .select("source", "_names", F.posexplode("_lines").alias("_pos", "_line"))
+        slices.select("source", "_names", "_slice.first", F.posexplode("_slice.lines").alias("_at", "_line"))
+        .select("source", "_names", (F.col("first") + F.col("_at")).alias("_pos"), "_line")
         .withColumn("_line", F.regexp_replace("_line", "\r$", ""))
         .where((F.col("_pos") > 0) & (F.col("_line") != ""))
     )

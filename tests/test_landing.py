@@ -232,3 +232,20 @@ def test_bad_header_without_rows_and_lines_with_extra_cells(spark):
     assert [r.source for r in rejected.collect()] == ["no_rows.csv"]
     assert [(r.source, r.line_number, r.bad_columns) for r in bad.collect()] == [("good.csv", 2, ["extra cells"])]
     assert sorted(r.source for r in parsed.collect()) == ["good.csv", "good.csv", "wide.csv"]
+
+
+def test_one_large_file_is_parsed_by_several_tasks(spark):
+    names = ["" if f.name == "row_index" else f.name for f in RAW_TXN_SCHEMA.fields]
+    header = ",".join(sorted(names, key=bool))
+    blank = "," * (len(names) - 1)
+    # a file made up for the test, with empty lines, both line ends and a shifted line
+    lines = [f"{i}{blank}{',shifted' if i == 700 else ''}" + ("\r" if i % 3 else "") + ("\n" if i % 50 == 0 else "") for i in range(1000)]
+    text = "\n".join([header, *lines, ""])
+    files = [("large.csv", bytearray(text.encode())), ("small.csv", bytearray(f"{header}\n5{blank}".encode())), ("none.csv", bytearray())]
+    sources = spark.createDataFrame(files, "source string, content binary").coalesce(1)
+    whole, cut = (csv.parse_transactions(sources, slice_bytes=size) for size in (1 << 20, 2000))
+    for a, b in zip(whole, cut):
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    assert whole[0].count() == 1000
+    tasks = [t[0].where("source = 'large.csv'").select(F.spark_partition_id()).distinct().count() for t in (whole, cut)]
+    assert tasks[0] == 1 and tasks[1] > 5
