@@ -12,8 +12,12 @@ from rarecatch.llm.components import tree_roots
 #: Quote marks at the start of a line; their number is the line's level.
 MARKS = r"^(?:\x20?>)+"
 QUOTED_LINES = r"(?m)^\x20?>.*(?:\n|\z)"
-#: The line that introduces a quotation, such as "On Monday, Ann wrote:", at any level.
-INTRODUCTION = r"(?m)^((?:\x20?>)*+)[^\n>]{0,300}\bwrote:[\x20\t]*\n(?=\1\x20?>)"
+#: The line that introduces a quotation, such as "On Monday, Ann <ann@example.org> wrote:", at any level. Mail
+#: programs wrap it before the address, so a line that starts with "On" and ends without a stop belongs to it.
+INTRODUCTION = (
+    r"(?m)^((?:\x20?>)*+)(?:\x20?On\b[^\n]*+(?<![.!?:])\n\1(?!\x20?>)(?=[^\n]*@))?"
+    r"[^\n]*\bwrote:[\x20\t]*\n(?=\1\x20?>)"
+)
 #: Messages are searched in so many slices of their keys, so that a text that many share is spread out.
 SLICES = 64
 
@@ -106,25 +110,26 @@ def link_quotations(messages: DataFrame, key: str = "message_id", text: str = "t
     a reply has a larger key than its source, rows sorted by conversation and key are in reply
     order. Messages that quote nothing known start a conversation. Null and empty texts link with nothing;
     rows that repeat a key are taken as one message and kept; rows without a key keep null ids;
-    existing columns with the result's names are replaced.
+    existing columns with the result's names are replaced, all others kept. Very long texts are
+    treated like any other, and an empty table gives an empty result.
     """
     results = ("conversation_id", "reply_to", "own_text")
-    columns = [F.col(f"`{c}`") for c in messages.columns if c.lower() not in results]
+    kept = [c for c in messages.columns if c.lower() not in results]
     bodies = messages.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     found = stored(passages(bodies.where("id IS NOT NULL").distinct()), "passages")
     quoted = nearest_sources(stored(found.drop("run").unionByName(beginnings(found)), "prints"))
     best = F.struct(-F.col("level"), "only", "size", "source")
     replies = stored(quoted.groupBy("id").agg(F.max_by("source", best).alias("reply_to")), "replies")
     roots = tree_roots(replies, "id", "reply_to").withColumnRenamed("node", "id")
-    named = replies.join(roots, "id").withColumnRenamed("id", "_node")
+    # The whole row is one column here, so that none of its names can clash with those used for the links.
+    rows = messages.select(F.struct(*[F.col(f"`{c}`") for c in messages.columns]).alias("row"), F.col(key).cast("long").alias("id"))
     return (
-        messages.select(*columns)
-        .join(named, F.col(key).cast("long") == F.col("_node"), "left")
+        rows.join(replies.join(roots, "id"), "id", "left")
         .select(
-            *columns,
-            F.coalesce("root", F.col(key).cast("long")).alias("conversation_id"),
+            *[F.col("row").getField(c).alias(c) for c in kept],
+            F.coalesce("root", "id").alias("conversation_id"),
             "reply_to",
-            own_text(F.col(text)).alias("own_text"),
+            own_text(F.col("row").getField(text)).alias("own_text"),
         )
         .repartitionByRange("conversation_id", key)
         .sortWithinPartitions("conversation_id", key)
