@@ -40,29 +40,29 @@ def assign_shards(df: DataFrame, key: str = "doc_id", n_shards: int = 40, rows_p
     one task. Repeated keys share a shard and get slots of their own; an empty table gives an
     empty result; existing columns with the result's names are replaced.
     """
-    rows = without(df, "shard", "slot", "grown_shard", "_slice")
-    n_slices = max(1, round(rows.count() / (n_shards * rows_per_slice)))
-    placed = [
+    kept = without(df, "shard", "slot", "grown_shard").columns
+    n_slices = max(1, round(df.count() / (n_shards * rows_per_slice)))
+    # The whole row is one column here, so that none of its names can clash with those used for counting.
+    rows = df.select(
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
+        F.col(key).alias("key"),
         jump_shard(F.col(key), n_shards).alias("shard"),
-        F.pmod(F.xxhash64(F.lit("slice"), key), F.lit(n_slices)).alias("_slice"),
-    ]
-    before = W.partitionBy("shard").orderBy("_slice").rowsBetween(W.unboundedPreceding, -1)
+        jump_shard(F.col(key), n_shards + 1).alias("grown_shard"),
+        F.pmod(F.xxhash64(F.lit("slice"), key), F.lit(n_slices)).alias("slice"),
+    )
+    before = W.partitionBy("shard").orderBy("slice").rowsBetween(W.unboundedPreceding, -1)
     offsets = (
-        rows.select(*placed)
-        .groupBy("shard", "_slice")
-        .count()
-        .select("shard", "_slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+        rows.groupBy("shard", "slice").count().select("shard", "slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
     )
-    rank = F.row_number().over(W.partitionBy("shard", "_slice").orderBy(key)) - 1
+    rank = F.row_number().over(W.partitionBy("shard", "slice").orderBy("key")) - 1
     return (
-        rows.select("*", *placed)
-        .withColumn("_rank", rank)
-        .join(offsets, ["shard", "_slice"])
+        rows.withColumn("rank", rank)
+        .join(offsets, ["shard", "slice"])
         .select(
-            *rows.columns,
+            "row.*",
             "shard",
-            (F.col("_before") + F.col("_rank")).cast("long").alias("slot"),
-            jump_shard(F.col(key), n_shards + 1).alias("grown_shard"),
+            (F.col("before") + F.col("rank")).cast("long").alias("slot"),
+            "grown_shard",
         )
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
+import xxhash
 from pyspark.sql import functions as F
 
 from rarecatch.llm import sharding
@@ -52,3 +53,35 @@ def test_empty_table_and_files_per_shard(spark, scratch):
     sharding.write_shards(spark.range(500).withColumnRenamed("id", "doc_id"), f"{scratch}/shards", n_shards=4)
     back = spark.read.parquet(f"{scratch}/shards")
     assert back.count() == 500 and back.select("shard").distinct().count() == 4
+
+
+def _hashed(*values):
+    seed = 42
+    for v in values:
+        seed = xxhash.xxh64_intdigest(v.encode() if isinstance(v, str) else v.to_bytes(8, "little", signed=True), seed)
+    return seed
+
+
+def _walked(key, n_shards):
+    shard, onward = -1, 0
+    while onward < n_shards:
+        shard, onward = onward, int((onward + 1) / (((_hashed(key, onward) >> 11) + 1) / 2**53))
+    return shard
+
+
+def test_against_a_plain_walk_with_clashing_columns(spark):
+    names = ["row", "key", "slice", "before", "rank", "count", "_slice", "_rank", "_before", "a.b"]
+    df = spark.range(-500, 1500).withColumnRenamed("id", "doc_id")
+    df = df.select("doc_id", *[(F.col("doc_id") * 2).alias(n) for n in names])
+    out = sharding.assign_shards(df, n_shards=7, rows_per_slice=60).collect()
+    n_slices = round(2000 / (7 * 60))
+    signed = lambda h: h - (1 << 64) if h >> 63 else h
+    order = sorted(range(-500, 1500), key=lambda k: (signed(_hashed("slice", k)) % n_slices, k))
+    slots = Counter()
+    want = {}
+    for k in order:
+        shard = _walked(k, 7)
+        want[k] = (shard, slots[shard], _walked(k, 8))
+        slots[shard] += 1
+    assert {r["doc_id"]: (r["shard"], r["slot"], r["grown_shard"]) for r in out} == want
+    assert all(r[n] == 2 * r["doc_id"] for r in out for n in names)
