@@ -60,24 +60,24 @@ def _compare(min_cosine: float):
     """Compare two tiles: per vector the vectors linked to it, and one link towards its group."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by("id")
-        ids, tiles, copies = (table[c].to_numpy() for c in ("id", "tile", "copies"))
-        raw = table["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
+        table = table.combine_chunks().sort_by("node")
+        nodes, tiles, copies = (table[c].to_numpy() for c in ("node", "tile", "copies"))
+        raw = table["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(nodes), -1)
         unit = raw / np.linalg.norm(raw / np.abs(raw).max(axis=1, keepdims=True), axis=1, keepdims=True)
         unit /= np.abs(raw).max(axis=1, keepdims=True)
         low = tiles == tiles.min()
         same = bool(low.all()) and bool((table["i"].to_numpy() == table["j"].to_numpy()).all())
-        left, right = (np.arange(len(ids)),) * 2 if same else (np.flatnonzero(low), np.flatnonzero(~low))
+        left, right = (np.arange(len(nodes)),) * 2 if same else (np.flatnonzero(low), np.flatnonzero(~low))
         a, b = candidate_pairs(unit[left], unit[right], min_cosine)
         a, b = left[a], right[b]
         if same:
             a, b = a[a < b], b[a < b]
         linked = np.einsum("ij,ij->i", unit[a], unit[b]) >= min_cosine
         a, b = a[linked], b[linked]
-        count = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+        count = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
         some = count > 0
-        head = least_reachable(len(ids), a, b)
-        return pa.table({"id": ids[some], "links": count[some].astype(np.int64), "head": ids[head][some]})
+        head = least_reachable(len(nodes), a, b)
+        return pa.table({"node": nodes[some], "links": count[some].astype(np.int64), "head": nodes[head][some]})
 
     return run
 
@@ -97,6 +97,8 @@ def near_duplicate_vectors(
     that are null, empty, zero or hold null or non-finite components link with nothing. Rows with
     equal label and vector are collapsed before the search, whatever their number. Each label's
     distinct vectors are dealt to tiles of bounded size, and each pair of tiles is one group of work.
+    Rows that share a key but not the vector are vectors of their own, each with its own links; an
+    empty table gives an empty result.
     """
     rows = df.select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.col(label).alias("label")
@@ -109,25 +111,29 @@ def near_duplicate_vectors(
     )
     rows = stored(rows.select("id", "label", F.when(sound, F.col("vector")).alias("vector")), "vectors")
     groups = rows.where("vector IS NOT NULL").groupBy("label", "vector")
-    distinct = stored(groups.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vector_groups")
+    groups = groups.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    # Keys may repeat, so each distinct vector gets a number of its own, which is fixed once it is stored.
+    distinct = stored(groups.withColumn("node", F.monotonically_increasing_id()), "vector_groups")
     kinds = ["label", F.size("vector").alias("width")]
     tiles = distinct.groupBy(*kinds).count().select("label", "width", F.ceil(F.col("count") / TILE).alias("tiles"))
-    tile = F.pmod(F.xxhash64("id"), "tiles")
+    tile = F.pmod(F.xxhash64("node"), "tiles")
     tiled = distinct.select("*", kinds[1]).join(tiles, ["label", "width"]).withColumn("tile", tile)
     paired = tiled.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other")).select(
-        "label", "width", "id", "copies", "vector", "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j")
+        "label", "width", "node", "copies", "vector", "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j")
     )
     found = stored(
-        paired.groupBy("label", "width", "i", "j").applyInArrow(_compare(min_cosine), "id long, links long, head long"),
+        paired.groupBy("label", "width", "i", "j").applyInArrow(_compare(min_cosine), "node long, links long, head long"),
         "vector_links",
     )
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    heads = connected_components(found, "id", "head").withColumnRenamed("node", "id")
-    resolved = distinct.join(links, "id", "left").join(heads, "id", "left").select(
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = connected_components(found, "node", "head").join(distinct.select("node", "id"), "node")
+    least = linked.groupBy("component").agg(F.min("id").alias("component_id"))
+    components = linked.join(least, "component").select("node", "component_id")
+    resolved = distinct.join(links, "node", "left").join(components, "node", "left").select(
         "label",
         "vector",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"),
+        F.coalesce("component_id", "id").alias("component_id"),
     )
     component = F.coalesce("component_id", "id")
     return rows.join(resolved, ["label", "vector"], "left").select(

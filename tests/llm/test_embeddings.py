@@ -60,3 +60,10 @@ def test_candidates_hold_every_near_pair():
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embeddings.near_duplicate_vectors(empty).count() == 0
+
+
+def test_vectors_that_share_a_key(spark):
+    rows = [(5, [1.0, 0.0, 0.0]), (5, [0.0, 1.0, 0.0]), (3, [1.0, 0.01, 0.0]), (9, [0.0, 0.0, 1.0])]
+    df = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<double>, label int")
+    got = sorted(tuple(r) for r in embeddings.near_duplicate_vectors(df).collect())
+    assert got == [(3, 1, 3, True), (5, 0, 5, True), (5, 1, 3, False), (9, 0, 9, True)]
