@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from rarecatch.sources.versions import latest_per_tag, write_version
+from rarecatch.sources.versions import latest_per_tag, log_rows, not_replaced, write_version
 
 
 def write_partial(partial: DataFrame, path: str, batch_id: str | int) -> None:
@@ -25,9 +25,24 @@ def write_partial(partial: DataFrame, path: str, batch_id: str | int) -> None:
     )
 
 
-def read_partials(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest partial of every batch; empty before the first batch."""
-    paths = latest_per_tag(spark, path)
+def read_partials(spark: SparkSession, path: str, schema: T.StructType, skip: str | None = None) -> DataFrame:
+    """The newest partial of every batch but ``skip``; empty before the first batch."""
+    paths = latest_per_tag(spark, path, skip)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def merge_partials(spark: SparkSession, path: str, schema: T.StructType, skip: str | None = None, least: int = 2) -> int:
+    """Store the partials of all batches but ``skip`` as one if there are ``least`` or more; returns how many were merged.
+
+    Readers see the old partials or the merged one, which hold the same rows. Merged batches
+    must not be written again, so ``skip`` names the one that still may be.
+    """
+    old = [r for r in not_replaced(log_rows(spark, path)) if r["tag"] != skip]
+    if len(old) < least:
+        return 0
+    rows = read_partials(spark, path, schema, skip)
+    replaces = tuple(r["version"] for r in old)
+    write_version(spark, path, rows.write.mode("errorifexists").parquet, tag=f"merged {replaces[-1]}", replaces=replaces)
+    return len(old)

@@ -90,9 +90,9 @@ def not_replaced(log: list[Row]) -> list[Row]:
     return [r for r in log if r["version"] not in gone]
 
 
-def latest_per_tag(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the newest complete version of every tag (one per batch, say)."""
-    return list({r["tag"]: r["path"] for r in not_replaced(log_rows(spark, folder))}.values())
+def latest_per_tag(spark: SparkSession, folder: str, skip: str | None = None) -> list[str]:
+    """Paths of the newest complete version of every tag (one per batch, say) but ``skip``."""
+    return list({r["tag"]: r["path"] for r in not_replaced(log_rows(spark, folder)) if r["tag"] != skip}.values())
 
 
 def live_versions(spark: SparkSession, folder: str) -> dict[str, str]:

@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rarecatch.operators.scoring import check_requests, score_transactions, score_validated_requests
 from rarecatch.operators.verdicts import first_rows
 from rarecatch.schema import RAW_TXN_SCHEMA, REQUEST_SCHEMA, SERVED_SCHEMA
-from rarecatch.sources.partials import read_partials, write_partial
+from rarecatch.session import stored
+from rarecatch.sources.partials import merge_partials, read_partials, write_partial
 from rarecatch.sources.registry import ModelBundle
 from rarecatch.sources.versions import current_path, write_version
 
@@ -44,6 +45,59 @@ def use_disk_backed_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
+ANSWER_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("model_version", T.LongType()),
+        T.StructField("predicted", T.IntegerType()),
+        T.StructField("verdict", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+#: Stored batches of answers are merged into one when there are this many.
+MERGE_ANSWERS_AT = 100
+
+
+def read_answers(spark: SparkSession, sink: str, skip: str | None = None) -> DataFrame:
+    """Every stored answer, one per request id; ``skip`` names a batch to leave out."""
+    return read_partials(spark, sink, ANSWER_SCHEMA, skip)
+
+
+def unanswered(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """The first received row of each request id that has no answer yet.
+
+    Only answers within the range of the ids asked for are read, so that where ids rise with time,
+    files of older answers are skipped by their statistics. A null id is an id like any other.
+    """
+    others = [c for c in requests.columns if c != "request_id"]
+    first = requests.groupBy("request_id").agg(F.min(F.struct(*others)).alias("first")).select("request_id", "first.*")
+    low, high = requests.agg(F.min("request_id"), F.max("request_id")).first()
+    known = answers.where(F.col("request_id").between(low, high) | F.col("request_id").isNull())
+    known = known.select(F.col("request_id").alias("known_id"))
+    return first.join(known, F.col("request_id").eqNullSafe(F.col("known_id")), "left_anti").select(*requests.columns)
+
+
+def answer_requests(requests: DataFrame, batch: str, bundle: ModelBundle, sink: str, quarantine: str) -> None:
+    """Score one batch of requests and store the answers under the batch's name.
+
+    Requests that another batch has answered are left out. The same batch stored again
+    replaces its earlier attempt, also one that stopped halfway.
+    """
+    spark = requests.sparkSession
+    merge_partials(spark, sink, ANSWER_SCHEMA, skip=batch, least=MERGE_ANSWERS_AT)
+    checked = check_requests(unanswered(requests, read_answers(spark, sink, skip=batch))).persist()
+    write_partial(checked.where(F.col("reason").isNotNull()), quarantine, batch)
+    write_partial(score_validated_requests(checked, bundle).select(*ANSWER_SCHEMA.fieldNames()), sink, batch)
+    checked.unpersist()
+
+
+def read_invalid_requests(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Requests that broke a rule, with the first rule they broke."""
+    schema = check_requests(spark.createDataFrame([], REQUEST_SCHEMA)).schema
+    return read_partials(spark, quarantine, schema)
+
+
 def score_request_stream(
     spark: SparkSession,
     source: str,
@@ -53,27 +107,19 @@ def score_request_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files: int | None = None,
-) -> list[StreamingQuery]:
-    """Score requests as they arrive; retries of a request id give no second row.
+) -> StreamingQuery:
+    """Score requests as they arrive; retries of a request id give no second row, however late they come.
 
-    Verdicts (invalid requests included, with null verdict and a reason) go to the
-    ``sink`` file table; invalid requests also go to the ``quarantine`` file table.
+    The stream keeps no state of its own: whether an id has been answered is looked up in the stored
+    answers. ``read_answers`` reads these (invalid requests included, with null verdict and a
+    reason), ``read_invalid_requests`` the invalid ones. One stream at a time writes to a sink.
     """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        answer_requests(batch, f"{checkpoint} {batch_id}", bundle, sink, quarantine)
+
     requests = _source(spark, source, REQUEST_SCHEMA, max_files)
-    checked = check_requests(requests.dropDuplicates(["request_id"]))
-    scored = score_validated_requests(checked, bundle)
-    q1 = _start(
-        scored.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/scores").option("path", sink),
-        available_now,
-    )
-    q2 = _start(
-        checked.where(F.col("reason").isNotNull())
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .option("path", quarantine),
-        available_now,
-    )
-    return [q1, q2]
+    return _start(requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish), available_now)
 
 
 def score_transaction_stream(
@@ -122,7 +168,8 @@ def served_metrics_stream(
     aggregate's full result replaces ``table`` after each micro-batch.
     """
     served = _source(spark, source, SERVED_SCHEMA, max_files)
-    actuals = first_rows(txns, ["is_fraud"]).withColumnRenamed("is_fraud", "actual")
+    # Stored before the stream starts, so that no micro-batch aggregates the payments again.
+    actuals = stored(first_rows(txns, ["is_fraud"]).withColumnRenamed("is_fraud", "actual"), "actuals")
     answers = served.dropDuplicates().where(F.col("predicted").isNotNull())
     counts = answers.join(actuals, "trans_num").groupBy("model_version", "actual", "predicted").agg(
         F.count(F.lit(1)).alias("n")
@@ -187,6 +234,7 @@ def flagged_payments_stream(
     """
     served = _source(spark, source, SERVED_SCHEMA, max_files)
     details = first_rows(txns, ["cc_num", "merchant", "category", "amt", "trans_date_trans_time"])
+    details = stored(details, "payment_details")  # once, not in every micro-batch
     flags = served.where(F.col("predicted") == 1).select(
         "trans_num", F.col("scored_at").alias("first_flagged_at"), "model_version"
     )
